@@ -1,9 +1,11 @@
 """Approximate daily measures for very large days.
 
-Distinct users use HyperLogLog++ sketches (``approx_count_distinct``): each
-task keeps a fixed-size sketch per group and only the sketches are shuffled,
-so memory does not grow with the number of users.  The relative standard
-deviation is set well under the 2% target.  Quantiles use Spark's
+Distinct users use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches): each task keeps a fixed-size sketch per group and only the
+sketches are shuffled and merged, so memory does not grow with the number of
+users.  Small groups are counted exactly (the sketch keeps exact coupon lists
+until it fills), and with ``2**16`` buckets the relative standard error of
+large groups is about 0.4%, far under the 2% target.  Quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``) with a rank error far below
 1% of the group size.
 """
@@ -13,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
-SKETCH_RSD = 0.005
+# log2 of the number of buckets of the distinct-count sketches.
+SKETCH_LG_K = 16
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -23,13 +25,18 @@ def _is(event_type: str):
     return F.col("event_type") == F.lit(event_type)
 
 
-def approx_uv_daily(clean: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def distinct_estimate(value, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-NULL values, as double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+
+
+def approx_uv_daily(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return (
         clean.where(_is("view"))
         .groupBy("dt")
         .agg(
             F.count(F.lit(1)).alias("pv"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_est"),
+            distinct_estimate(F.col("user_id"), lg_k).alias("uv_est"),
         )
     )
 
@@ -38,13 +45,11 @@ def _est_ratio(n: str, d: str):
     return F.when(F.col(d) > 0, F.col(n) / F.col(d))
 
 
-def approx_funnel_daily(clean: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_funnel_daily(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     agg = clean.groupBy("dt").agg(
-        F.approx_count_distinct(F.when(_is("view"), F.col("user_id")), rsd).cast("double").alias("view_users_est"),
-        F.approx_count_distinct(F.when(_is("cart"), F.col("user_id")), rsd).cast("double").alias("cart_users_est"),
-        F.approx_count_distinct(F.when(_is("purchase"), F.col("user_id")), rsd)
-        .cast("double")
-        .alias("purchase_users_est"),
+        distinct_estimate(F.when(_is("view"), F.col("user_id")), lg_k).alias("view_users_est"),
+        distinct_estimate(F.when(_is("cart"), F.col("user_id")), lg_k).alias("cart_users_est"),
+        distinct_estimate(F.when(_is("purchase"), F.col("user_id")), lg_k).alias("purchase_users_est"),
     )
     return agg.select(
         "dt",

@@ -42,6 +42,44 @@ def events_with_user_day(clean: DataFrame, user_day: DataFrame) -> DataFrame:
     )
 
 
+def events_with_user_day_on_buckets(clean: DataFrame, user_day: DataFrame) -> DataFrame:
+    """:func:`events_with_user_day` for two tables bucketed on ``user_id``.
+
+    Spark co-partitions an equi-join only when the bucket columns equal the
+    join keys, so the join key here is ``user_id`` alone and the day is
+    matched by a residual condition.  Both bucketed scans then feed the
+    sort-merge join directly, with no exchange; the buffered side per user
+    holds at most one user-day row per day.
+    """
+    day = user_day.select(
+        F.col("user_id").alias("_d_user"),
+        F.col("dt").alias("_d_dt"),
+        F.col("view_cnt").alias("day_view_cnt"),
+        F.col("cart_cnt").alias("day_cart_cnt"),
+        F.col("purchase_cnt").alias("day_purchase_cnt"),
+        F.col("purchase_amt").alias("day_purchase_amt"),
+    )
+    events = clean.select(*KEYS, "event_ts", "event_type", "product_id", "price", "user_session")
+    cond = (
+        (events["user_id"] == day["_d_user"])
+        & (events["dt"] >= day["_d_dt"])
+        & (events["dt"] <= day["_d_dt"])
+    )
+    return events.join(day, cond, "inner").select(
+        "user_id",
+        "dt",
+        "event_ts",
+        "event_type",
+        "product_id",
+        "price",
+        "user_session",
+        "day_view_cnt",
+        "day_cart_cnt",
+        "day_purchase_cnt",
+        "day_purchase_amt",
+    )
+
+
 def viewers_with_purchases(clean: DataFrame) -> DataFrame:
     """Left join of viewer-days with same-day purchases; buyers who did not
     view are absent."""

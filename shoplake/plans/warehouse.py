@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import events_with_user_day
+from shoplake.operators.joins import events_with_user_day_on_buckets
 from shoplake.operators.layers import clean_layer, raw_layer, user_day_layer
 from shoplake.plans.layers import clean_rows, open_warehouse
 from shoplake.plans.sql import LAYER_CTES, ratio_sql, with_layers
@@ -156,7 +156,7 @@ def bucketed_user_join(spark: SparkSession, data_dir: str, buckets: int = layout
     stored_clean = spark.table(f"{db}.dwd_events_bucketed")
     layouts.write_bucketed_days(user_day_layer(stored_clean), db, "dws_user_bucketed", f"{root}/dws", buckets)
     stored_user_day = spark.table(f"{db}.dws_user_bucketed").select(USER_DAY.fieldNames())
-    return events_with_user_day(stored_clean, stored_user_day)
+    return events_with_user_day_on_buckets(stored_clean, stored_user_day)
 
 
 def dwd_cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
