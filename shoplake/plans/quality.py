@@ -49,10 +49,10 @@ def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.landing_lines(spark, data_dir)
-    from shoplake.sources.landing import classify_lines, split_fields, typed_record
+    from shoplake.sources.landing import classify_lines, typed_record
 
     kept = classify_lines(lines).where(F.col("problem").isNull())
-    staged = kept.select("file_name", *typed_record(split_fields("line")))
+    staged = kept.select("file_name", *typed_record(F.col("fields")))
     return quality.late_arrivals(staged)
 
 
