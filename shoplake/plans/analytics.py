@@ -8,20 +8,36 @@ over the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import approx, joins, sales, sessions, users
-from shoplake.operators.layers import raw_layer
+from shoplake.operators.layers import clean_layer, raw_layer, user_day_layer
 from shoplake.plans.layers import clean_rows, user_day_rows
 from shoplake.plans.sql import money_sql, ratio_sql, with_layers
 from shoplake.sources import tables
 from shoplake.operators.users import DEFAULT_DAY
+from shoplake.warehouse.catalog import USER_DAY_TABLE, Warehouse
 
 
 # -- ranks and spenders --------------------------------------------------------
 
 
-def spending_rank(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return users.spending_rank(user_day_rows(spark, data_dir), day)
+def spending_rank(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """All users of ``day`` ranked by spend.
+
+    With a warehouse, only that day's partition of the stored user-day layer
+    is read.  Straight from the staging log, the day becomes a prefix filter
+    on the raw time (``dt`` is its first 10 characters), which Parquet
+    evaluates against row-group statistics, so other days are mostly skipped.
+    """
+    if warehouse is not None:
+        return users.spending_rank(warehouse.days(USER_DAY_TABLE, [day]), day)
+    staging = tables.shop_events(spark, data_dir)
+    if len(day) == 10:
+        staging = staging.where(F.col("event_time").startswith(day))
+    return users.spending_rank(user_day_layer(clean_layer(raw_layer(staging))), day)
 
 
 def spending_rank_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -135,8 +151,6 @@ def user_day_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_rows(spark, data_dir)
-    from shoplake.operators.layers import user_day_layer
-
     return joins.events_with_user_day(clean, user_day_layer(clean))
 
 
@@ -146,8 +160,6 @@ def viewers_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_days_with_views(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_rows(spark, data_dir)
-    from shoplake.operators.layers import user_day_layer
-
     return joins.buyer_days_with_views(clean, user_day_layer(clean))
 
 
