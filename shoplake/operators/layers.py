@@ -25,11 +25,10 @@ from shoplake.functions.columns import (
     category_levels,
     day_of,
     event_ts,
-    money,
     money_sum,
     ratio_half_up,
 )
-from shoplake.schemas import CLEAN, FUNNEL, RAW, STAGING, USER_DAY
+from shoplake.schemas import FUNNEL, STAGING, USER_DAY
 
 
 def raw_rule(event_types: Sequence[str] = FUNNEL_EVENTS, user_floor: int = USER_FLOOR) -> Column:
@@ -162,19 +161,3 @@ def pv_uv(clean: DataFrame) -> DataFrame:
     ).select("dt", "pv", "uv", ratio_half_up("pv", "uv", 2).alias("pv_per_uv"))
 
 
-__all__ = [
-    "CLEAN",
-    "RAW",
-    "clean_layer",
-    "funnel_from_counts",
-    "funnel_from_user_day",
-    "funnel_layer",
-    "money",
-    "priced_purchase_rule",
-    "pv_uv",
-    "raw_layer",
-    "raw_rule",
-    "staging_to_clean",
-    "user_day_flags",
-    "user_day_layer",
-]

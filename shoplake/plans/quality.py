@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shoplake.operators import quality
 from shoplake.operators.layers import clean_layer, funnel_from_user_day, pv_uv, raw_layer, user_day_layer
 from shoplake.plans.layers import open_warehouse
-from shoplake.plans.sql import LAYER_CTES, ratio_sql, with_layers
+from shoplake.plans.sql import ratio_sql, with_layers
 from shoplake.sources import tables
-from shoplake.sources.landing import reject_lines, staging_records
+from shoplake.sources.landing import reject_lines
 from shoplake.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -250,4 +250,3 @@ LEFT JOIN metrics m ON e.metric = m.metric AND e.dt IS NOT DISTINCT FROM m.dt
 """.lstrip()
 )
 
-__all__ = ["LAYER_CTES"]

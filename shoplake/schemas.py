@@ -82,6 +82,35 @@ FUNNEL = T.StructType(
     ]
 )
 
+# Per user-day step flags, per user-day view counts and daily page views:
+# the layers the streaming jobs keep current.
+USER_DAY_FLAGS = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("viewed", T.BooleanType()),
+        T.StructField("carted", T.BooleanType()),
+        T.StructField("bought", T.BooleanType()),
+    ]
+)
+
+USER_DAY_VIEWS = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("views", T.LongType()),
+    ]
+)
+
+PV_UV = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("pv", T.LongType()),
+        T.StructField("uv", T.LongType()),
+        T.StructField("pv_per_uv", T.DoubleType()),
+    ]
+)
+
 # Warehouse table names and their schemas, in load order.
 LAYER_TABLES = {
     "ods_events_staging": STAGING,

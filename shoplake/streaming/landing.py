@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.columns import money_sum
+from shoplake.functions.columns import money_sum, ratio_half_up
 from shoplake.operators.layers import clean_layer, funnel_from_counts, raw_layer
-from shoplake.schemas import FUNNEL, RAW, USER_DAY
+from shoplake.schemas import FUNNEL, USER_DAY, USER_DAY_FLAGS, USER_DAY_VIEWS
 from shoplake.sources.landing import file_lines, staging_records
 from shoplake.warehouse.catalog import batch_days
 
@@ -165,15 +165,6 @@ def user_day_stream(
     return _upsert_stream(totals, checkpoint, on_batch, available_now)
 
 
-FLAGS_SCHEMA = "dt string, user_id bigint, viewed boolean, carted boolean, bought boolean"
-VIEWS_SCHEMA = "dt string, user_id bigint, views bigint"
-PV_UV_SCHEMA = "dt string, pv bigint, uv bigint, pv_per_uv double"
-
-
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
 def funnel_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -193,7 +184,7 @@ def funnel_stream(
         F.bool_or(F.col("event_type") == "cart").alias("carted"),
         F.bool_or(F.col("event_type") == "purchase").alias("bought"),
     )
-    flags_schema = _schema(spark, FLAGS_SCHEMA)
+    flags_schema = USER_DAY_FLAGS
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         days = upsert_days(batch, f"{out_dir}/flags", ["dt", "user_id"], flags_schema)
@@ -218,13 +209,11 @@ def pv_uv_stream(
     """Keep daily page views and unique viewers current: per micro-batch,
     upsert the changed per user-day view counts, then recompute the touched
     days.  Layers: ``out_dir/views`` and ``out_dir/pv_uv``."""
-    from shoplake.functions.columns import ratio_half_up
-
     clean = clean_layer(raw_stream(spark, landing_dir, max_files))
     views = clean.where(F.col("event_type") == "view").groupBy("dt", "user_id").agg(
         F.count(F.lit(1)).alias("views")
     )
-    views_schema = _schema(spark, VIEWS_SCHEMA)
+    views_schema = USER_DAY_VIEWS
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         days = upsert_days(batch, f"{out_dir}/views", ["dt", "user_id"], views_schema)
@@ -241,16 +230,3 @@ def pv_uv_stream(
     return _upsert_stream(views, checkpoint, on_batch, available_now)
 
 
-__all__ = [
-    "FUNNEL",
-    "PV_UV_SCHEMA",
-    "RAW",
-    "funnel_stream",
-    "ingest_to_raw",
-    "landing_stream",
-    "pv_uv_stream",
-    "raw_stream",
-    "read_layer",
-    "upsert_days",
-    "user_day_stream",
-]

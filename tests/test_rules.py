@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import layers, sessions, users
+from shoplake.operators import layers, ordering, sessions, users
 from shoplake.operators.ranking import rank_by_count
 from shoplake.schemas import STAGING
 from shoplake.sources.landing import reject_lines, staging_records, text_records
@@ -335,8 +335,7 @@ def test_final_sort_is_stable_under_partitioning(spark, partitions):
     rows = [ev("2025-10-01 00:00:00 UTC", "view", 100001 + (i % 5), session=f"s{i % 7}") for i in range(40)]
     df = staging(spark, rows).repartition(partitions)
     paths = sessions.session_paths(layers.staging_to_clean(df))
-    ordered = [
-        (r.user_id, r.user_session)
-        for r in paths.orderBy(F.desc("purchase_cnt"), F.desc("cart_cnt"), "user_id", "user_session").collect()
-    ]
+    ordered = [(r.user_id, r.user_session) for r in ordering.by_session_outcome(paths).collect()]
     assert ordered == sorted(ordered)
+    ranks = users.spending_rank(layers.user_day_layer(layers.staging_to_clean(df)), "2025-10-01")
+    assert [r.user_id for r in ordering.by_spending_rank(ranks).collect()] == [100001 + i for i in range(5)]
