@@ -62,24 +62,22 @@ def rank_by_count(
     descending: bool = True,
     band: Callable[[Column], Column] = magnitude_band,
     rank_col: str = "rank",
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows in the same partition whose
     ``value`` comes strictly before (larger when ``descending``).
 
     Equal values share a rank and the next rank leaves a gap, exactly as
     ``rank()``; NULL values come last.  ``band`` must be non-decreasing in
-    ``value``.
+    ``value``.  With ``weight``, each row counts as that many rows.
     """
     parts = list(partition_by)
 
     def order(c: Column) -> Column:
         return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
-    counts = (
-        df.groupBy(*parts, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_band", band(F.col(value)))
-    )
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.groupBy(*parts, value).agg(n.alias("_n")).withColumn("_band", band(F.col(value)))
     band_totals = counts.groupBy(*parts, "_band").agg(F.sum("_n").alias("_band_n"))
     before_band = Window.partitionBy(*parts).orderBy(order(F.col("_band"))).rowsBetween(
         Window.unboundedPreceding, -1
@@ -120,18 +118,46 @@ def sequence_within(
     order_col: str,
     tie_breakers: Sequence[str],
     seq_col: str = "seq",
+    chunk_rows: int = 100_000,
 ) -> DataFrame:
     """Number rows 1..k within each partition in ``order_col`` order (NULLs
-    last); rows with equal ``order_col`` are ordered by ``tie_breakers``.
-
-    The position of each ``order_col`` value comes from :func:`rank_by_count`
-    banded by day, so a user with millions of events is never sorted in one
-    task; only rows sharing the same timestamp are numbered by a small window.
+    last); rows with equal ``order_col`` are ordered by ``tie_breakers`` and
+    then the remaining columns.
+
+    No group is ever sorted in one task:
+
+    * identical rows are first collapsed to one row with a copy count (a
+      map-side aggregation), so a flood of copies costs one row;
+    * the position of each ``order_col`` value within its partition comes from
+      :func:`rank_by_count`, weighted by copies and banded by day, so a user
+      with millions of events is split by day and by timestamp;
+    * only the distinct rows sharing one timestamp are ordered by a window;
+    * copies are then re-emitted with consecutive numbers, in chunks of at
+      most ``chunk_rows`` spread over tasks, so a huge copy group is
+      generated in parallel.
     """
-    ranked = rank_by_count(
-        df, order_col, partition_by, descending=False, band=day_band, rank_col="_first_pos"
+    parts = list(partition_by)
+    rest = [c for c in df.columns if c not in parts and c != order_col and c not in tie_breakers]
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_value = distinct.groupBy(*parts, order_col).agg(F.sum("_copies").alias("_w"))
+    value_pos = rank_by_count(
+        per_value, order_col, parts, descending=False, band=day_band, rank_col="_first_pos", weight="_w"
+    ).drop("_w")
+    within = Window.partitionBy(*parts, order_col).orderBy(
+        *[F.col(c).asc_nulls_last() for c in [*tie_breakers, *rest]]
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    placed = _null_safe_join(distinct, value_pos, [*parts, order_col]).withColumn(
+        "_start", F.col("_first_pos") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
+    )
+    small = placed.where(F.col("_copies") <= chunk_rows).select(
+        *df.columns, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)).alias(seq_col)
+    )
+    chunks = (
+        placed.where(F.col("_copies") > chunk_rows)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk_rows))))
+        .repartition(*parts, order_col, "_chunk")
     )
-    tie = Window.partitionBy(*partition_by, order_col).orderBy(*[F.col(c).asc_nulls_last() for c in tie_breakers])
-    return ranked.withColumn(
-        seq_col, (F.col("_first_pos") + F.row_number().over(tie) - F.lit(1)).cast("long")
-    ).drop("_first_pos")
+    chunk_start = F.col("_start") + F.col("_chunk") * chunk_rows
+    chunk_end = F.least(chunk_start + chunk_rows, F.col("_start") + F.col("_copies")) - 1
+    large = chunks.select(*df.columns, F.explode(F.sequence(chunk_start, chunk_end)).alias(seq_col))
+    return small.unionByName(large).withColumn(seq_col, F.col(seq_col).cast("long"))

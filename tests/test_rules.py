@@ -339,3 +339,23 @@ def test_final_sort_is_stable_under_partitioning(spark, partitions):
     assert ordered == sorted(ordered)
     ranks = users.spending_rank(layers.user_day_layer(layers.staging_to_clean(df)), "2025-10-01")
     assert [r.user_id for r in ordering.by_spending_rank(ranks).collect()] == [100001 + i for i in range(5)]
+
+
+def test_sequence_survives_a_flood_of_identical_rows(spark):
+    import datetime as _dt
+    from collections import Counter
+
+    from shoplake.operators.ranking import sequence_within
+
+    t0 = _dt.datetime(2025, 10, 1, 10, 0, 0)
+    rows = [(1, t0 + _dt.timedelta(seconds=i % 7), "view", i % 3) for i in range(50)]
+    rows += [(1, None, "cart", 5)] * 4 + [(1, t0, "view", 0)] * 2500 + [(2, t0, "view", 1)] * 3
+    df = spark.createDataFrame(rows, "user_id bigint, event_ts timestamp_ntz, event_type string, product_id bigint")
+    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"], chunk_rows=1000).collect()
+    assert Counter(tuple(r[:4]) for r in out) == Counter(rows)
+    for user in (1, 2):
+        mine = sorted((r.seq, r.event_ts) for r in out if r.user_id == user)
+        assert [s for s, _ in mine] == list(range(1, len(mine) + 1))
+        times = [t for _, t in mine]
+        known = [t for t in times if t is not None]
+        assert known == sorted(known) and times[: len(known)] == known
