@@ -100,14 +100,17 @@ def upsert_days(
     path: str,
     keys: Sequence[str],
     schema,
-) -> list[str]:
+) -> DataFrame | None:
     """Replace rows of ``path`` whose keys appear in ``batch``; other rows of
-    the touched days stay, untouched days are not rewritten.  Returns the
-    touched days."""
+    the touched days stay, untouched days are not rewritten.
+
+    Returns every row of the touched days after the merge (checkpointed, so
+    reading it again does not recompute the merge), or None when the batch is
+    empty."""
     spark = batch.sparkSession
     days = batch_days(batch)
     if not days:
-        return days
+        return None
     existing = read_layer(spark, path, schema).where(F.col("dt").isin(days))
     kept = existing.join(batch.select(*keys), list(keys), "left_anti")
     merged = batch.select(schema.fieldNames()).unionByName(kept).checkpoint(eager=True)
@@ -117,7 +120,7 @@ def upsert_days(
         .partitionBy("dt")
         .parquet(path)
     )
-    return days
+    return merged
 
 
 def _upsert_stream(
@@ -187,9 +190,8 @@ def funnel_stream(
     flags_schema = USER_DAY_FLAGS
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        days = upsert_days(batch, f"{out_dir}/flags", ["dt", "user_id"], flags_schema)
-        if days:
-            steps = read_layer(spark, f"{out_dir}/flags", flags_schema).where(F.col("dt").isin(days))
+        steps = upsert_days(batch, f"{out_dir}/flags", ["dt", "user_id"], flags_schema)
+        if steps is not None:
             funnel = funnel_from_counts(steps).select(FUNNEL.fieldNames())
             funnel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
                 f"{out_dir}/funnel"
@@ -216,9 +218,8 @@ def pv_uv_stream(
     views_schema = USER_DAY_VIEWS
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        days = upsert_days(batch, f"{out_dir}/views", ["dt", "user_id"], views_schema)
-        if days:
-            per_user = read_layer(spark, f"{out_dir}/views", views_schema).where(F.col("dt").isin(days))
+        per_user = upsert_days(batch, f"{out_dir}/views", ["dt", "user_id"], views_schema)
+        if per_user is not None:
             daily = per_user.groupBy("dt").agg(
                 F.sum("views").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv")
             )
