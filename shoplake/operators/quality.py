@@ -39,6 +39,22 @@ def ingest_rejects(staging: DataFrame) -> DataFrame:
     )
 
 
+def layer_reconciliation(staging: DataFrame) -> DataFrame:
+    """Per day (first 10 characters of the raw time; NULL for a NULL time):
+    staging rows, rows reaching the raw and clean layers, and the rows each
+    rule dropped.  One aggregation over the staging log; by construction
+    ``staging_rows = clean_rows + all drops`` and
+    ``raw_rows = clean_rows + bad_purchase_price``."""
+    reason = ingest_reject_reason()
+    counts = [F.count_if(reason == F.lit(r)).alias(r) for r in INGEST_REASONS]
+    return staging.groupBy(day_of("event_time").alias("dt")).agg(
+        F.count(F.lit(1)).alias("staging_rows"),
+        F.count_if(reason.isNull() | (reason == F.lit("bad_purchase_price"))).alias("raw_rows"),
+        F.count_if(reason.isNull()).alias("clean_rows"),
+        *counts,
+    )
+
+
 def duplicate_events(staging: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies.
     NULLs group together, so NULL-equal rows are copies."""

@@ -43,6 +43,12 @@ def csv_reject_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return _store(wh, "quarantine_landing", reject_lines(tables.landing_lines(spark, data_dir)))
 
 
+def layer_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many staging rows reach the raw and clean layers and how
+    many each rule drops; the numbers a load is reconciled against."""
+    return quality.layer_reconciliation(tables.shop_events(spark, data_dir))
+
+
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_events(tables.shop_events(spark, data_dir))
 
@@ -197,6 +203,28 @@ SELECT * FROM (
 ) r WHERE reason IS NOT NULL
 """
 
+LAYER_RECONCILIATION_SQL = """
+WITH r AS (
+    SELECT substr(event_time, 1, 10) AS dt,
+           CASE WHEN event_time IS NULL THEN 'null_time'
+                WHEN event_time = 'event_time' THEN 'header_row'
+                WHEN event_type IS NULL OR event_type NOT IN ('view', 'cart', 'purchase') THEN 'bad_event_type'
+                WHEN user_id IS NULL OR user_id <= 100000 THEN 'bad_user'
+                WHEN event_type = 'purchase' AND (price IS NULL OR price <= 0) THEN 'bad_purchase_price'
+           END AS reason
+    FROM shop_events
+)
+SELECT dt, count(*) AS staging_rows,
+       count(*) FILTER (WHERE reason IS NULL OR reason = 'bad_purchase_price') AS raw_rows,
+       count(*) FILTER (WHERE reason IS NULL) AS clean_rows,
+       count(*) FILTER (WHERE reason = 'null_time') AS null_time,
+       count(*) FILTER (WHERE reason = 'header_row') AS header_row,
+       count(*) FILTER (WHERE reason = 'bad_event_type') AS bad_event_type,
+       count(*) FILTER (WHERE reason = 'bad_user') AS bad_user,
+       count(*) FILTER (WHERE reason = 'bad_purchase_price') AS bad_purchase_price
+FROM r GROUP BY dt
+"""
+
 DUPLICATE_EVENTS_SQL = """
 SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
        count(*) AS copies
