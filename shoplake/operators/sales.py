@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import brand_label, category_depth, money_sum, price_band
+from shoplake.functions.columns import MONEY, brand_label, category_depth, money, money_sum, price_band
 from shoplake.operators.layers import funnel_from_counts, user_day_flags
 from shoplake.operators.ranking import top_n
 
@@ -25,13 +25,13 @@ def category_daily_sales(clean: DataFrame) -> DataFrame:
         F.count_if(_is("view")).alias("v"),
         F.count_if(_is("cart")).alias("c"),
         F.count_if(_is("purchase")).alias("p"),
-        F.sum(F.when(_is("purchase"), F.col("price").cast("decimal(38,6)"))).alias("amt"),
+        F.sum(F.when(_is("purchase"), money("price"))).alias("amt"),
     )
     return per_user.groupBy("dt", "category_l1").agg(
         F.sum("v").cast("long").alias("views"),
         F.sum("c").cast("long").alias("carts"),
         F.sum("p").cast("long").alias("purchases"),
-        F.coalesce(F.sum("amt"), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue"),
+        F.coalesce(F.sum("amt"), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
         F.count_if(F.col("p") > 0).alias("buyers"),
     )
 
@@ -39,7 +39,7 @@ def category_daily_sales(clean: DataFrame) -> DataFrame:
 def _purchase_sales(purchases: DataFrame, keys: list[str]) -> DataFrame:
     per_user = purchases.groupBy(*keys, "user_id").agg(
         F.count(F.lit(1)).alias("p"),
-        F.sum(F.col("price").cast("decimal(38,6)")).alias("amt"),
+        F.sum(money("price")).alias("amt"),
     )
     return per_user.groupBy(*keys).agg(
         F.sum("p").cast("long").alias("purchases"),
@@ -102,6 +102,22 @@ def funnel_by_category(clean: DataFrame) -> DataFrame:
     return funnel_from_counts(steps, keys=("dt", "category_l1"))
 
 
+def funnel_by_hour(clean: DataFrame) -> DataFrame:
+    """Funnel per day and hour of day (UTC wall time of ``event_ts``): distinct
+    viewers, carters and buyers in that hour and the two rates.  Rows without
+    a parsed time are left out."""
+    steps = (
+        clean.where(F.col("event_ts").isNotNull())
+        .groupBy("dt", F.hour("event_ts").cast("int").alias("hour"), "user_id")
+        .agg(
+            F.bool_or(_is("view")).alias("viewed"),
+            F.bool_or(_is("cart")).alias("carted"),
+            F.bool_or(_is("purchase")).alias("bought"),
+        )
+    )
+    return funnel_from_counts(steps, keys=("dt", "hour"))
+
+
 def price_band_purchases(clean: DataFrame) -> DataFrame:
     return (
         clean.where(_is("purchase"))

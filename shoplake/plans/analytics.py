@@ -126,6 +126,11 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.funnel_by_category(clean_rows(spark, data_dir))
 
 
+def funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the day shoppers convert: the funnel per day and hour."""
+    return sales.funnel_by_hour(clean_rows(spark, data_dir))
+
+
 def price_band_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_band_purchases(clean_rows(spark, data_dir))
 
@@ -395,6 +400,21 @@ FROM (
 """
 )
 
+FUNNEL_BY_HOUR_SQL = with_layers(
+    f"""
+SELECT dt, hour, view_users, cart_users, purchase_users,
+       {ratio_sql('cart_users', 'view_users', 4)} AS view_to_cart_rate,
+       {ratio_sql('purchase_users', 'cart_users', 4)} AS cart_to_purchase_rate
+FROM (
+    SELECT dt, CAST(hour(event_ts) AS INTEGER) AS hour,
+           count(DISTINCT CASE WHEN event_type = 'view' THEN user_id END) AS view_users,
+           count(DISTINCT CASE WHEN event_type = 'cart' THEN user_id END) AS cart_users,
+           count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END) AS purchase_users
+    FROM clean WHERE event_ts IS NOT NULL GROUP BY 1, 2
+) f
+"""
+)
+
 PRICE_BAND_PURCHASES_SQL = with_layers(
     f"""
 SELECT dt,
