@@ -107,3 +107,27 @@ def test_funnel_after_load_is_read_back_from_storage(spark, sf0001):
     locations = {os.path.dirname(f) for f in df.inputFiles()}
     assert locations and all(wh.root.replace("file:", "") in f.replace("file:", "") for f in locations)
     assert wh.table(FUNNEL_TABLE).count() == df.count()
+
+
+def test_orc_warehouse_equals_parquet_warehouse(spark, sf0001):
+    batch = staging_records(tables.landing_lines(spark, sf0001))
+    pq = Warehouse(spark, new_run_folder(spark, "pq"))
+    orc = Warehouse(spark, new_run_folder(spark, "orc"), fmt="orc", compression="snappy")
+    assert _rows(load_batch(pq, batch)) == _rows(load_batch(orc, batch))
+    for table in (RAW_TABLE, "dwd_events_clean", USER_DAY_TABLE):
+        assert _rows(pq.table(table)) == _rows(orc.table(table))
+    files = [f for f in orc.table(RAW_TABLE).inputFiles()]
+    assert files and all(f.endswith(".orc") for f in files)
+
+
+def test_rank_over_stored_layer_reads_one_partition(spark, sf0001):
+    from shoplake.plans import analytics
+
+    wh = Warehouse(spark, new_run_folder(spark, "rank"))
+    load_batch(wh, tables.shop_events(spark, sf0001))
+    day = "2025-10-01"
+    ranked = analytics.spending_rank(spark, sf0001, day=day, warehouse=wh)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and day in plan
+    assert ranked.count() > 0
+    assert _rows(ranked) == _rows(analytics.spending_rank(spark, sf0001, day=day))
