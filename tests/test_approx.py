@@ -68,3 +68,18 @@ def test_layers_law_counts_sum_to_clean_rows(spark, sf001):
     total = clean.count()
     ud = layers.user_day_layer(clean).agg(F.sum(F.col("view_cnt") + F.col("cart_cnt") + F.col("purchase_cnt"))).first()[0]
     assert ud == total
+
+
+def test_session_counts_sum_to_clean_rows_and_uv_equals_viewers(spark, sf001):
+    from shoplake.operators import sessions
+    from shoplake.plans.layers import clean_rows, daily_funnel
+
+    clean = clean_rows(spark, sf001)
+    total = clean.count()
+    paths = sessions.session_paths(clean)
+    assert paths.agg(F.sum("event_cnt")).first()[0] == total
+    summary = sessions.session_type_summary(paths)
+    assert summary.agg(F.sum("events")).first()[0] == total
+    uv = {r.dt: r.uv for r in pv_uv_daily(spark, sf001).collect()}
+    viewers = {r.dt: r.view_users for r in daily_funnel(spark, sf001).collect() if r.view_users > 0}
+    assert uv == viewers
