@@ -24,13 +24,13 @@ HEADER_TIME = "event_time"
 # Money is summed exactly as decimal; prices carry at most a few decimals.
 MONEY = T.DecimalType(38, 6)
 
-# Unit price bands: (label, lower bound inclusive); the last band is open-ended.
+# Unit price bands: (label, upper bound, exclusive); the last band is open-ended.
 PRICE_BANDS = [
-    ("under_10", None),
-    ("10_50", 10),
-    ("50_200", 50),
-    ("200_1000", 200),
-    ("1000_plus", 1000),
+    ("under_10", 10),
+    ("10_50", 50),
+    ("50_200", 200),
+    ("200_1000", 1000),
+    ("1000_plus", None),
 ]
 
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -117,15 +117,12 @@ def as_date(text: str | Column) -> Column:
 
 
 def price_band(price: str | Column = "price") -> Column:
+    """The unit price band of a price; NULL for a NULL price."""
     p = col(price)
     expr = None
-    for label, lower in reversed(PRICE_BANDS):
-        if lower is None:
-            expr = expr.otherwise(F.lit(label)) if expr is not None else F.lit(label)
-        elif expr is None:
-            expr = F.when(p >= lower, F.lit(label))
-        else:
-            expr = expr.when(p >= lower, F.lit(label))
+    for label, upper in PRICE_BANDS:
+        cond = p.isNotNull() if upper is None else p < upper
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 
 
