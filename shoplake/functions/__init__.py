@@ -11,7 +11,7 @@ from shoplake.functions.columns import (
     category_levels,
     day_of,
     event_ts,
-    is_calendar_day,
+    is_event,
     money,
     money_sum,
     price_band,
@@ -30,7 +30,7 @@ __all__ = [
     "category_levels",
     "day_of",
     "event_ts",
-    "is_calendar_day",
+    "is_event",
     "money",
     "money_sum",
     "price_band",

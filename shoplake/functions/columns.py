@@ -104,12 +104,6 @@ def ratio_half_up(numerator: str | Column, denominator: str | Column, places: in
     return F.when(d > 0, rounded / F.lit(float(scale)))
 
 
-def is_calendar_day(text: str | Column) -> Column:
-    """True for ``yyyy-MM-dd`` text naming a real date."""
-    c = col(text)
-    return c.rlike(_DAY_TEXT) & c.try_cast(T.DateType()).isNotNull()
-
-
 def as_date(text: str | Column) -> Column:
     """``yyyy-MM-dd`` text to a date, NULL when it is not a real date."""
     c = col(text)
@@ -131,5 +125,6 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", col(start), col(end))
 
 
-def is_type(event_type: str) -> Column:
+def is_event(event_type: str) -> Column:
+    """True for rows of the given event type (exact match)."""
     return F.col("event_type") == F.lit(event_type)

@@ -15,16 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import is_event
+
 # log2 of the number of buckets of the distinct-count sketches.
 SKETCH_LG_K = 16
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def _is(event_type: str):
-    return F.col("event_type") == F.lit(event_type)
-
-
 def distinct_estimate(value, lg_k: int = SKETCH_LG_K):
     """Estimated number of distinct non-NULL values, as double."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
@@ -32,7 +30,7 @@ def distinct_estimate(value, lg_k: int = SKETCH_LG_K):
 
 def approx_uv_daily(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return (
-        clean.where(_is("view"))
+        clean.where(is_event("view"))
         .groupBy("dt")
         .agg(
             F.count(F.lit(1)).alias("pv"),
@@ -47,9 +45,9 @@ def _est_ratio(n: str, d: str):
 
 def approx_funnel_daily(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     agg = clean.groupBy("dt").agg(
-        distinct_estimate(F.when(_is("view"), F.col("user_id")), lg_k).alias("view_users_est"),
-        distinct_estimate(F.when(_is("cart"), F.col("user_id")), lg_k).alias("cart_users_est"),
-        distinct_estimate(F.when(_is("purchase"), F.col("user_id")), lg_k).alias("purchase_users_est"),
+        distinct_estimate(F.when(is_event("view"), F.col("user_id")), lg_k).alias("view_users_est"),
+        distinct_estimate(F.when(is_event("cart"), F.col("user_id")), lg_k).alias("cart_users_est"),
+        distinct_estimate(F.when(is_event("purchase"), F.col("user_id")), lg_k).alias("purchase_users_est"),
     )
     return agg.select(
         "dt",

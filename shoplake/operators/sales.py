@@ -11,21 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import MONEY, brand_label, category_depth, money, money_sum, price_band
+from shoplake.functions.columns import is_event, MONEY, brand_label, category_depth, money, money_sum, price_band
 from shoplake.operators.layers import funnel_from_counts, user_day_flags
 from shoplake.operators.ranking import top_n
 
 
-def _is(event_type: str):
-    return F.col("event_type") == F.lit(event_type)
-
-
 def category_daily_sales(clean: DataFrame) -> DataFrame:
     per_user = clean.groupBy("dt", "category_l1", "user_id").agg(
-        F.count_if(_is("view")).alias("v"),
-        F.count_if(_is("cart")).alias("c"),
-        F.count_if(_is("purchase")).alias("p"),
-        F.sum(F.when(_is("purchase"), money("price"))).alias("amt"),
+        F.count_if(is_event("view")).alias("v"),
+        F.count_if(is_event("cart")).alias("c"),
+        F.count_if(is_event("purchase")).alias("p"),
+        F.sum(F.when(is_event("purchase"), money("price"))).alias("amt"),
     )
     return per_user.groupBy("dt", "category_l1").agg(
         F.sum("v").cast("long").alias("views"),
@@ -49,15 +45,15 @@ def _purchase_sales(purchases: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def brand_daily_sales(clean: DataFrame) -> DataFrame:
-    purchases = clean.where(_is("purchase")).withColumn("brand_label", brand_label("brand"))
+    purchases = clean.where(is_event("purchase")).withColumn("brand_label", brand_label("brand"))
     return _purchase_sales(purchases, ["dt", "brand_label"])
 
 
 def product_daily_funnel(clean: DataFrame) -> DataFrame:
     per_user = clean.groupBy("dt", "product_id", "user_id").agg(
-        F.count_if(_is("view")).alias("v"),
-        F.count_if(_is("cart")).alias("c"),
-        F.count_if(_is("purchase")).alias("p"),
+        F.count_if(is_event("view")).alias("v"),
+        F.count_if(is_event("cart")).alias("c"),
+        F.count_if(is_event("purchase")).alias("p"),
     )
     return per_user.groupBy("dt", "product_id").agg(
         F.sum("v").cast("long").alias("views"),
@@ -70,7 +66,7 @@ def product_daily_funnel(clean: DataFrame) -> DataFrame:
 
 def top_products_daily(clean: DataFrame, n: int = 10) -> DataFrame:
     per_product = (
-        clean.where(_is("purchase") & F.col("product_id").isNotNull())
+        clean.where(is_event("purchase") & F.col("product_id").isNotNull())
         .groupBy("dt", "product_id")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
@@ -95,9 +91,9 @@ def hourly_traffic(clean: DataFrame) -> DataFrame:
 
 def funnel_by_category(clean: DataFrame) -> DataFrame:
     steps = clean.groupBy("dt", "category_l1", "user_id").agg(
-        F.bool_or(_is("view")).alias("viewed"),
-        F.bool_or(_is("cart")).alias("carted"),
-        F.bool_or(_is("purchase")).alias("bought"),
+        F.bool_or(is_event("view")).alias("viewed"),
+        F.bool_or(is_event("cart")).alias("carted"),
+        F.bool_or(is_event("purchase")).alias("bought"),
     )
     return funnel_from_counts(steps, keys=("dt", "category_l1"))
 
@@ -110,9 +106,9 @@ def funnel_by_hour(clean: DataFrame) -> DataFrame:
         clean.where(F.col("event_ts").isNotNull())
         .groupBy("dt", F.hour("event_ts").cast("int").alias("hour"), "user_id")
         .agg(
-            F.bool_or(_is("view")).alias("viewed"),
-            F.bool_or(_is("cart")).alias("carted"),
-            F.bool_or(_is("purchase")).alias("bought"),
+            F.bool_or(is_event("view")).alias("viewed"),
+            F.bool_or(is_event("cart")).alias("carted"),
+            F.bool_or(is_event("purchase")).alias("bought"),
         )
     )
     return funnel_from_counts(steps, keys=("dt", "hour"))
@@ -120,7 +116,7 @@ def funnel_by_hour(clean: DataFrame) -> DataFrame:
 
 def price_band_purchases(clean: DataFrame) -> DataFrame:
     return (
-        clean.where(_is("purchase"))
+        clean.where(is_event("purchase"))
         .groupBy("dt", price_band("price").alias("price_band"))
         .agg(F.count(F.lit(1)).alias("purchases"), money_sum("price").alias("revenue"))
     )

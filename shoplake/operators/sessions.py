@@ -12,15 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import seconds_between
+from shoplake.functions.columns import is_event, seconds_between
 
 SESSION_KEYS = ["user_id", "user_session"]
 
 
-def _is(event_type: str):
-    return F.col("event_type") == F.lit(event_type)
-
-
 def session_type(view_cnt: str = "view_cnt", cart_cnt: str = "cart_cnt", purchase_cnt: str = "purchase_cnt"):
     """Outcome label from step presence only, never order."""
     v, c, p = F.col(view_cnt), F.col(cart_cnt), F.col(purchase_cnt)
@@ -35,9 +31,9 @@ def session_paths(clean: DataFrame) -> DataFrame:
     """Per session: event counts and the outcome label."""
     agg = clean.groupBy(*SESSION_KEYS).agg(
         F.count(F.lit(1)).alias("event_cnt"),
-        F.count_if(_is("view")).alias("view_cnt"),
-        F.count_if(_is("cart")).alias("cart_cnt"),
-        F.count_if(_is("purchase")).alias("purchase_cnt"),
+        F.count_if(is_event("view")).alias("view_cnt"),
+        F.count_if(is_event("cart")).alias("cart_cnt"),
+        F.count_if(is_event("purchase")).alias("purchase_cnt"),
     )
     return agg.select(
         *SESSION_KEYS, "event_cnt", "view_cnt", "cart_cnt", "purchase_cnt", session_type().alias("session_type")
@@ -72,8 +68,8 @@ def session_time_to_purchase(clean: DataFrame) -> DataFrame:
         clean.where(F.col("event_ts").isNotNull())
         .groupBy(*SESSION_KEYS)
         .agg(
-            F.min(F.when(_is("view"), F.col("event_ts"))).alias("first_view_ts"),
-            F.min(F.when(_is("purchase"), F.col("event_ts"))).alias("first_purchase_ts"),
+            F.min(F.when(is_event("view"), F.col("event_ts"))).alias("first_view_ts"),
+            F.min(F.when(is_event("purchase"), F.col("event_ts"))).alias("first_purchase_ts"),
         )
         .where(F.col("first_view_ts").isNotNull() & F.col("first_purchase_ts").isNotNull())
     )
@@ -93,7 +89,7 @@ def cart_abandon_products(clean: DataFrame) -> DataFrame:
     """
     labels = session_paths(clean).where(F.col("session_type") == "cart_abandon").select(*SESSION_KEYS)
     carts = (
-        clean.where(_is("cart") & F.col("product_id").isNotNull())
+        clean.where(is_event("cart") & F.col("product_id").isNotNull())
         .groupBy(*SESSION_KEYS, "product_id")
         .agg(F.count(F.lit(1)).alias("cart_rows"))
     )
