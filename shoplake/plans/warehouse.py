@@ -127,6 +127,7 @@ def external_raw_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     path = f"{root}/external_raw"
     layouts.write_parquet_days(tables.prior_events(spark, data_dir), path)
     db = f"shoplake_ext_{uuid.uuid4().hex[:10]}"
+    layouts.create_database(spark, db, f"{root}/catalog")
     table = layouts.register_external_days(spark, db, "raw_days", path)
     return table.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -142,7 +143,8 @@ def dwd_bucketed_write(spark: SparkSession, data_dir: str, buckets: int = layout
     """The clean layer stored per day in ``buckets`` buckets on user_id."""
     path = new_run_folder(spark, "dwd-bucketed")
     db = f"shoplake_bkt_{uuid.uuid4().hex[:10]}"
-    layouts.write_bucketed_days(clean_rows(spark, data_dir), db, "dwd_events_bucketed", path, buckets)
+    layouts.create_database(spark, db, f"{path}/catalog")
+    layouts.write_bucketed_days(clean_rows(spark, data_dir), db, "dwd_events_bucketed", f"{path}/dwd", buckets)
     return spark.table(f"{db}.dwd_events_bucketed").select(CLEAN.fieldNames())
 
 
@@ -151,6 +153,7 @@ def bucketed_user_join(spark: SparkSession, data_dir: str, buckets: int = layout
     buckets per day, so the join reads matching buckets with no exchange."""
     root = new_run_folder(spark, "bucketed-join")
     db = f"shoplake_bkt_{uuid.uuid4().hex[:10]}"
+    layouts.create_database(spark, db, f"{root}/catalog")
     clean = clean_rows(spark, data_dir)
     layouts.write_bucketed_days(clean, db, "dwd_events_bucketed", f"{root}/dwd", buckets)
     stored_clean = spark.table(f"{db}.dwd_events_bucketed")
