@@ -69,7 +69,10 @@ class Warehouse:
     """The five warehouse tables in database ``database`` stored under ``root``.
 
     ``fmt`` is the file format of the layers (``parquet`` or ``orc``);
-    ``compression`` is passed to the writer when set.
+    ``compression`` is passed to the writer when set.  With
+    ``clean_buckets``, the clean layer is also bucketed on ``user_id`` inside
+    each day: writes keep at most that many files per day, and user-level
+    aggregations and joins over it read bucket by bucket with no shuffle.
     """
 
     spark: SparkSession
@@ -77,6 +80,7 @@ class Warehouse:
     database: str = field(default_factory=lambda: f"shoplake_{uuid.uuid4().hex[:10]}")
     fmt: str = "parquet"
     compression: str | None = None
+    clean_buckets: int | None = None
 
     def __post_init__(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
@@ -97,9 +101,12 @@ class Warehouse:
             if self.compression:
                 options.append(f"'compression' = '{self.compression}'")
             partitioned = "PARTITIONED BY (dt)" if table in PARTITIONED else ""
+            bucketed = ""
+            if table == CLEAN_TABLE and self.clean_buckets:
+                bucketed = f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {self.clean_buckets} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING {self.fmt} "
-                f"{partitioned} OPTIONS ({', '.join(options)})"
+                f"OPTIONS ({', '.join(options)}) {partitioned} {bucketed}"
             )
 
     def truncate(self, tables: tuple[str, ...] | None = None) -> list[str]:
@@ -132,7 +139,12 @@ class Warehouse:
 
     # -- writes -------------------------------------------------------------
     def _ordered(self, df: DataFrame, table: str) -> DataFrame:
-        return df.select(LAYER_TABLES[table].fieldNames())
+        ordered = df.select(LAYER_TABLES[table].fieldNames())
+        if table == CLEAN_TABLE and self.clean_buckets:
+            # One task per day-bucket, so each day has at most clean_buckets files.
+            bucket = F.pmod(F.hash(F.col("user_id")), F.lit(self.clean_buckets))
+            ordered = ordered.repartition(F.col("dt"), bucket)
+        return ordered
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Overwrite: the whole table if unpartitioned, else only the days

@@ -131,3 +131,19 @@ def test_rank_over_stored_layer_reads_one_partition(spark, sf0001):
     assert "PartitionFilters: [isnotnull(dt" in plan and day in plan
     assert ranked.count() > 0
     assert _rows(ranked) == _rows(analytics.spending_rank(spark, sf0001, day=day))
+
+
+def test_bucketed_clean_layer_feeds_user_day_without_shuffle(spark, sf0001):
+    import collections
+
+    batch = tables.shop_events(spark, sf0001)
+    plain = Warehouse(spark, new_run_folder(spark, "plain"))
+    bucketed = Warehouse(spark, new_run_folder(spark, "bucketed"), fmt="orc", compression="snappy", clean_buckets=8)
+    assert _rows(load_batch(plain, batch)) == _rows(load_batch(bucketed, batch))
+    for table in ("dwd_events_clean", USER_DAY_TABLE):
+        assert _rows(plain.table(table)) == _rows(bucketed.table(table))
+    files = bucketed.table("dwd_events_clean").inputFiles()
+    per_day = collections.Counter(os.path.basename(os.path.dirname(f)) for f in files)
+    assert max(per_day.values()) <= 8
+    plan = user_day_layer(bucketed.table("dwd_events_clean"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "HashAggregate" in plan
