@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators import quality
-from shoplake.operators.layers import clean_layer, funnel_from_user_day, pv_uv, raw_layer, user_day_layer
+from shoplake.operators.layers import funnel_from_user_day, pv_uv, raw_layer
 from shoplake.plans.layers import open_warehouse
 from shoplake.plans.sql import ratio_sql, with_layers
 from shoplake.sources import tables
 from shoplake.sources.landing import reject_lines
-from shoplake.warehouse.catalog import Warehouse
+from shoplake.warehouse.catalog import CLEAN_TABLE, FUNNEL_TABLE, RAW_TABLE, USER_DAY_TABLE, Warehouse
+from shoplake.warehouse.load import store_raw_history
 
 log = logging.getLogger(__name__)
 
@@ -96,17 +97,21 @@ def _long(df: DataFrame, key: str | None, metrics: tuple[str, ...]) -> DataFrame
     ).select("m.metric", "dt", "m.actual")
 
 
-def warehouse_metrics(raw: DataFrame, clean: DataFrame, user_day: DataFrame) -> DataFrame:
+def warehouse_metrics(
+    raw: DataFrame, clean: DataFrame, user_day: DataFrame, funnel: DataFrame | None = None
+) -> DataFrame:
     """Every checkable metric as ``(metric, dt, actual)``; ``dt`` NULL means
     over all days.  All inputs are aggregated to at most one row per day
-    before they meet, so the metric table is bounded by the number of days."""
+    before they meet, so the metric table is bounded by the number of days.
+    Pass the stored layers: per-day row counts of a day-partitioned table
+    then read little more than file footers."""
 
     def counts(df: DataFrame, name: str) -> DataFrame:
         per_day = df.groupBy("dt").agg(F.count(F.lit(1)).alias(name))
         total = per_day.agg(F.sum(name).alias(name)).select(F.lit(None).cast("string").alias("dt"), name)
         return _long(per_day.unionByName(total), "dt", (name,))
 
-    funnel = funnel_from_user_day(user_day)
+    funnel = funnel_from_user_day(user_day) if funnel is None else funnel
     views = pv_uv(clean)
     w = Window.partitionBy("dt").orderBy(F.col("purchase_amt").desc(), F.col("user_id").asc())
     best_day = (
@@ -170,16 +175,16 @@ def warehouse_checks(
     warehouse: Warehouse | None = None,
     fail_on_error: bool = False,
 ) -> DataFrame:
-    """Compare warehouse metrics built from the staging log with the stored
-    expectations; results are stored as a table.  A failing check is logged,
+    """Compare warehouse metrics with the stored expectations; results are
+    stored as a table.  The layers are built from the staging log and stored
+    once, and every metric is read from the stored layers.  A failing check is logged,
     and raises :class:`QualityCheckFailed` when ``fail_on_error``."""
     wh = open_warehouse(spark, warehouse)
-    raw = raw_layer(tables.shop_events(spark, data_dir))
-    clean = clean_layer(raw)
-    user_day = user_day_layer(clean)
-    results = compare_expectations(
-        tables.quality_expectations(spark, data_dir), warehouse_metrics(raw, clean, user_day)
+    store_raw_history(wh, raw_layer(tables.shop_events(spark, data_dir)))
+    metrics = warehouse_metrics(
+        wh.table(RAW_TABLE), wh.table(CLEAN_TABLE), wh.table(USER_DAY_TABLE), wh.table(FUNNEL_TABLE)
     )
+    results = compare_expectations(tables.quality_expectations(spark, data_dir), metrics)
     stored = _store(wh, "quality_check_results", results)
     failures = stored.where(~F.col("passed")).count()
     if failures:
