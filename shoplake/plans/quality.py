@@ -26,8 +26,8 @@ class QualityCheckFailed(RuntimeError):
 
 
 def _store(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """Write a report as a table of the warehouse and return it read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{wh.database}`.`{name}`")
+    """Write a report as a new table of the warehouse and return it read back."""
+    df.write.format("parquet").saveAsTable(f"`{wh.database}`.`{name}`")
     return wh.spark.table(f"{wh.database}.{name}")
 
 
