@@ -90,7 +90,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create_tables(self, tables: tuple[str, ...] | None = None) -> None:
         """Declare the typed tables if absent; existing rows are kept."""
