@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators import quality
-from shoplake.operators.layers import funnel_from_user_day, pv_uv, raw_layer
+from shoplake.operators.layers import clean_layer, funnel_from_user_day, pv_uv, raw_layer, user_day_layer
 from shoplake.plans.layers import open_warehouse
 from shoplake.plans.sql import ratio_sql, with_layers
 from shoplake.sources import tables
 from shoplake.sources.landing import reject_lines
 from shoplake.warehouse.catalog import CLEAN_TABLE, FUNNEL_TABLE, RAW_TABLE, USER_DAY_TABLE, Warehouse
-from shoplake.warehouse.load import store_raw_history
 
 log = logging.getLogger(__name__)
 
@@ -176,14 +175,25 @@ def warehouse_checks(
     fail_on_error: bool = False,
 ) -> DataFrame:
     """Compare warehouse metrics with the stored expectations; results are
-    stored as a table.  The layers are built from the staging log and stored
-    once, and every metric is read from the stored layers.  A failing check is logged,
-    and raises :class:`QualityCheckFailed` when ``fail_on_error``."""
-    wh = open_warehouse(spark, warehouse)
-    store_raw_history(wh, raw_layer(tables.shop_events(spark, data_dir)))
-    metrics = warehouse_metrics(
-        wh.table(RAW_TABLE), wh.table(CLEAN_TABLE), wh.table(USER_DAY_TABLE), wh.table(FUNNEL_TABLE)
-    )
+    stored as a table.  A failing check is logged, and raises
+    :class:`QualityCheckFailed` when ``fail_on_error``.
+
+    Given a loaded warehouse, metrics are read from its stored layers (per-day
+    counts of a day-partitioned table read little more than file footers).
+    Otherwise the layers are derived from the staging log in one plan, where
+    the shared user-day aggregation is computed once and reused, and nothing
+    but the results is written.
+    """
+    if warehouse is not None and warehouse.exists(RAW_TABLE):
+        wh = warehouse
+        metrics = warehouse_metrics(
+            wh.table(RAW_TABLE), wh.table(CLEAN_TABLE), wh.table(USER_DAY_TABLE), wh.table(FUNNEL_TABLE)
+        )
+    else:
+        wh = open_warehouse(spark, warehouse)
+        raw = raw_layer(tables.shop_events(spark, data_dir))
+        clean = clean_layer(raw)
+        metrics = warehouse_metrics(raw, clean, user_day_layer(clean))
     results = compare_expectations(tables.quality_expectations(spark, data_dir), metrics)
     stored = _store(wh, "quality_check_results", results)
     failures = stored.where(~F.col("passed")).count()

@@ -147,3 +147,12 @@ def test_bucketed_clean_layer_feeds_user_day_without_shuffle(spark, sf0001):
     assert max(per_day.values()) <= 8
     plan = user_day_layer(bucketed.table("dwd_events_clean"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "HashAggregate" in plan
+
+
+def test_checks_read_from_a_loaded_warehouse_equal_checks_from_the_log(spark, sf0001):
+    from shoplake.plans import quality
+
+    wh = Warehouse(spark, new_run_folder(spark, "checks"))
+    load_batch(wh, tables.shop_events(spark, sf0001))
+    stored = _rows(quality.warehouse_checks(spark, sf0001, warehouse=wh))
+    assert stored == _rows(quality.warehouse_checks(spark, sf0001))
