@@ -124,9 +124,7 @@ def warehouse_metrics(
         .select(F.lit(None).cast("string").alias("dt"), "top_spender_user_id", "top_spender_amount")
     )
     parts = [
-        counts(raw, "ods_rows"),
-        counts(clean, "dwd_rows"),
-        counts(user_day, "dws_rows"),
+        *[counts(layer, name) for layer, name in zip((raw, clean, user_day), COUNT_METRICS)],
         _long(funnel, "dt", DAY_METRICS[:5]),
         _long(views, "dt", ("pv", "uv")),
         _long(best_day.unionByName(best_all), "dt", SPENDER_METRICS),
