@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from shoplake.streaming.landing import ROCKSDB_PROVIDER
+
 # Target bytes per shuffle partition and per input split.
 PARTITION_BYTES = 256 * 1024 * 1024
 
@@ -32,9 +34,7 @@ def recommended_conf(total_cores: int, checkpoint_dir: str | None = None) -> dic
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
         "spark.sql.parquet.compression.codec": "zstd",
     }
     if checkpoint_dir:

@@ -21,6 +21,7 @@ the warehouse requires; the state holds one small row per user-day.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,8 @@ from shoplake.schemas import FUNNEL, USER_DAY, USER_DAY_FLAGS, USER_DAY_VIEWS
 from shoplake.sources.landing import file_lines, staging_records
 from shoplake.warehouse.catalog import batch_days
 
+log = logging.getLogger(__name__)
+
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 16) -> DataFrame:
     """A stream of landing lines ``(file_name, line_no, line)``."""
@@ -124,12 +127,29 @@ def upsert_days(
     return merged
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _check_state_store(spark: SparkSession) -> None:
+    """Per user-day state grows with the number of users; warn when it would
+    live on the executors' heap instead of in RocksDB."""
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
+    if "RocksDB" not in provider:
+        log.warning(
+            "stateful stream on the heap-backed state store; for large user counts set "
+            "spark.sql.streaming.stateStore.providerClass=%s (see shoplake.session)",
+            ROCKSDB_PROVIDER,
+        )
+
+
 def _upsert_stream(
     updates: DataFrame,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     available_now: bool,
 ) -> StreamingQuery:
+    _check_state_store(updates.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
