@@ -41,38 +41,47 @@ def spending_rank(
 
 
 def spending_rank_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every day, the users ranked in the top ``n`` by spend (boundary ties kept): the daily best customers."""
     return users.spending_rank_top_n(user_day_rows(spark, data_dir), n)
 
 
 def top_spender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single best user-day by spend across all days (ties to the smaller user, then the earlier day)."""
     return users.top_spender(user_day_rows(spark, data_dir))
 
 
 def lifetime_spending_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user ranked by total spend over all days, computed without a single-task window."""
     return users.lifetime_spending_rank(clean_rows(spark, data_dir))
 
 
 def high_volume_users(spark: SparkSession, data_dir: str, min_views: int = 200) -> DataFrame:
+    """User-days with more than ``min_views`` views, to spot crawlers and heavy browsers."""
     return users.high_volume_users(user_day_rows(spark, data_dir), min_views)
 
 
 def user_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's clean events numbered in time order (NULL times last), for path analysis."""
     return users.user_event_sequence(clean_rows(spark, data_dir))
 
 
 def user_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user over all days: active days, event counts by type, sessions, spend, first and last day."""
     return users.user_lifetime_summary(clean_rows(spark, data_dir))
 
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who bought on at least two different days, with their buying days, purchases and spend."""
     return users.repeat_buyers(clean_rows(spark, data_dir))
 
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, active users split into first-time and returning users."""
     return users.new_vs_returning_daily(clean_rows(spark, data_dir))
 
 
 def retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by their first active day and counted again on each later active day."""
     return users.retention_cohort(clean_rows(spark, data_dir))
 
 
@@ -80,22 +89,27 @@ def retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: event counts by type and the outcome full_path, cart_abandon or browse_only."""
     return sessions.session_paths(clean_rows(spark, data_dir))
 
 
 def session_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions end in each outcome, with their events and buying sessions."""
     return sessions.session_type_summary(sessions.session_paths(clean_rows(spark, data_dir)))
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: first and last event time, duration in seconds and event count."""
     return sessions.session_duration(clean_rows(spark, data_dir))
 
 
 def session_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session with a view and a purchase: seconds from the first view to the first purchase."""
     return sessions.session_time_to_purchase(clean_rows(spark, data_dir))
 
 
 def cart_abandon_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products most often left in carts: abandoned sessions that carted each product."""
     return sessions.cart_abandon_products(clean_rows(spark, data_dir))
 
 
@@ -103,26 +117,32 @@ def cart_abandon_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and top-level category: views, carts, purchases, revenue and buyers."""
     return sales.category_daily_sales(clean_rows(spark, data_dir))
 
 
 def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and normalised brand: purchases, revenue and buyers."""
     return sales.brand_daily_sales(clean_rows(spark, data_dir))
 
 
 def product_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day: view, cart and purchase counts and distinct viewers and buyers."""
     return sales.product_daily_funnel(clean_rows(spark, data_dir))
 
 
 def top_products_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every day, the products with the most purchases (boundary ties kept)."""
     return sales.top_products_daily(clean_rows(spark, data_dir), n)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per day, hour of day and event type."""
     return sales.hourly_traffic(clean_rows(spark, data_dir))
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily funnel per top-level category."""
     return sales.funnel_by_category(clean_rows(spark, data_dir))
 
 
@@ -132,22 +152,27 @@ def funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, purchases and revenue by unit price band."""
     return sales.price_band_purchases(clean_rows(spark, data_dir))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product: usual category, readable path, normalised brand, events, price range."""
     return sales.product_dimension(clean_rows(spark, data_dir))
 
 
 def category_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events by number of category-code levels, with the distinct codes at each depth."""
     return sales.category_depth_profile(raw_layer(tables.shop_events(spark, data_dir)))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: active users, sessions and events in the clean layer."""
     return sales.daily_active_users(clean_rows(spark, data_dir))
 
 
 def user_day_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day: whether the user viewed, carted and bought (the funnel's step table)."""
     return sales.user_day_funnel_flags(clean_rows(spark, data_dir))
 
 
@@ -155,20 +180,24 @@ def user_day_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean event joined with its user's totals for that day."""
     clean = clean_rows(spark, data_dir)
     return joins.events_with_user_day(clean, user_day_layer(clean))
 
 
 def viewers_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user-day with a view, with that user's same-day purchases (left join)."""
     return joins.viewers_with_purchases(clean_rows(spark, data_dir))
 
 
 def buyer_days_with_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer-day, with the views that user made that day if any (right join)."""
     clean = clean_rows(spark, data_dir)
     return joins.buyer_days_with_views(clean, user_day_layer(clean))
 
 
 def cart_vs_buyer_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, users who carted against users who bought, keeping both sides (full join)."""
     return joins.cart_vs_buyer_users(clean_rows(spark, data_dir))
 
 
@@ -176,14 +205,17 @@ def cart_vs_buyer_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_uv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views with a sketch estimate of unique viewers, for very large days."""
     return approx.approx_uv_daily(clean_rows(spark, data_dir))
 
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily funnel with sketch estimates of the distinct users per step."""
     return approx.approx_funnel_daily(clean_rows(spark, data_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, approximate median, 90th and 99th percentile spend of buying user-days."""
     return approx.approx_spend_quantiles(user_day_rows(spark, data_dir))
 
 

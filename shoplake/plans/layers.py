@@ -25,6 +25,7 @@ from shoplake.warehouse.catalog import (
 
 
 def open_warehouse(spark: SparkSession, warehouse: Warehouse | None = None, **kwargs) -> Warehouse:
+    """The given warehouse, or a fresh one under the session's shared checkpoint folder."""
     if warehouse is not None:
         return warehouse
     return Warehouse(spark, new_run_folder(spark, "warehouse"), **kwargs)
@@ -36,6 +37,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-day rows computed from the staging log, without storing."""
     return user_day_layer(clean_rows(spark, data_dir))
 
 
@@ -58,6 +60,7 @@ def ods_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def dwd_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Clean layer from the staging log, written by day and read back."""
     wh = open_warehouse(spark, warehouse)
     wh.create_tables((CLEAN_TABLE,))
     wh.replace(CLEAN_TABLE, clean_rows(spark, data_dir))
@@ -65,6 +68,7 @@ def dwd_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def dws_user_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """User-day layer from the staging log, written by day and read back."""
     wh = open_warehouse(spark, warehouse)
     wh.create_tables((USER_DAY_TABLE,))
     wh.replace(USER_DAY_TABLE, user_day_rows(spark, data_dir))
@@ -72,6 +76,7 @@ def dws_user_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 
 def ads_funnel_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Funnel layer from the staging log, written by day and read back."""
     wh = open_warehouse(spark, warehouse)
     wh.create_tables((FUNNEL_TABLE,))
     wh.replace(FUNNEL_TABLE, funnel_layer(clean_rows(spark, data_dir)))
@@ -84,6 +89,7 @@ def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pv_uv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views, unique viewers and views per viewer, counting view events only."""
     return pv_uv(clean_rows(spark, data_dir))
 
 

@@ -50,10 +50,12 @@ def layer_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows that occur more than once, with their number of copies."""
     return quality.duplicate_events(tables.shop_events(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing records whose event day is before their file's landing day, by day pair."""
     lines = tables.landing_lines(spark, data_dir)
     from shoplake.sources.landing import classify_lines, typed_record
 
@@ -63,10 +65,12 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that repeat another file line for line, with the first of each copy group."""
     return quality.file_redeliveries(tables.landing_lines(spark, data_dir))
 
 
 def overwrite_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of a day-overwrite load: per day, rows that would be replaced and by how many."""
     return quality.overwrite_plan(tables.prior_events(spark, data_dir), tables.shop_events(spark, data_dir))
 
 
@@ -161,6 +165,7 @@ def compare_expectations(expectations: DataFrame, metrics: DataFrame) -> DataFra
 
 
 def assert_checks_pass(results: DataFrame) -> None:
+    """Raise :class:`QualityCheckFailed` naming the failed checks, if any."""
     failed = results.where(~F.col("passed")).select("check_name").limit(50).collect()
     if failed:
         raise QualityCheckFailed("failed checks: " + ", ".join(r[0] for r in failed))
