@@ -112,6 +112,12 @@ def top_n(
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= F.lit(n))
 
 
+def hash_band(value: Column, bits: int = 16) -> Column:
+    """Band of a ``(hash, ...)`` struct: the top ``bits`` bits of its signed
+    hash (an arithmetic shift, so the band follows the struct's order)."""
+    return F.shiftright(value.getField("_h"), 64 - bits)
+
+
 def sequence_within(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -119,10 +125,12 @@ def sequence_within(
     tie_breakers: Sequence[str],
     seq_col: str = "seq",
     chunk_rows: int = 100_000,
+    window_rows: int = 100_000,
 ) -> DataFrame:
     """Number rows 1..k within each partition in ``order_col`` order (NULLs
-    last); rows with equal ``order_col`` are ordered by ``tie_breakers`` and
-    then the remaining columns.
+    last).  Rows with equal ``order_col`` are ordered by ``tie_breakers`` and
+    then the remaining columns, except in a group of more than
+    ``window_rows`` distinct rows, where they are ordered by a hash of the row.
 
     No group is ever sorted in one task:
 
@@ -131,7 +139,8 @@ def sequence_within(
     * the position of each ``order_col`` value within its partition comes from
       :func:`rank_by_count`, weighted by copies and banded by day, so a user
       with millions of events is split by day and by timestamp;
-    * only the distinct rows sharing one timestamp are ordered by a window;
+    * distinct rows sharing one timestamp are ordered by a window; a group too
+      large for one task is ranked by :func:`rank_by_count` banded by hash;
     * copies are then re-emitted with consecutive numbers, in chunks of at
       most ``chunk_rows`` spread over tasks, so a huge copy group is
       generated in parallel.
@@ -139,16 +148,29 @@ def sequence_within(
     parts = list(partition_by)
     rest = [c for c in df.columns if c not in parts and c != order_col and c not in tie_breakers]
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_value = distinct.groupBy(*parts, order_col).agg(F.sum("_copies").alias("_w"))
+    per_value = distinct.groupBy(*parts, order_col).agg(
+        F.sum("_copies").alias("_w"), F.count(F.lit(1)).alias("_distinct")
+    )
     value_pos = rank_by_count(
         per_value, order_col, parts, descending=False, band=day_band, rank_col="_first_pos", weight="_w"
     ).drop("_w")
+    placed = _null_safe_join(distinct, value_pos, [*parts, order_col])
+
     within = Window.partitionBy(*parts, order_col).orderBy(
         *[F.col(c).asc_nulls_last() for c in [*tie_breakers, *rest]]
     ).rowsBetween(Window.unboundedPreceding, -1)
-    placed = _null_safe_join(distinct, value_pos, [*parts, order_col]).withColumn(
+    usual = placed.where(F.col("_distinct") <= window_rows).withColumn(
         "_start", F.col("_first_pos") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
     )
+    keyed = placed.where(F.col("_distinct") > window_rows).withColumn(
+        "_key", F.struct(F.xxhash64(*[F.col(c) for c in [*tie_breakers, *rest]]).alias("_h"), *[*tie_breakers, *rest])
+    )
+    crowded = rank_by_count(
+        keyed, "_key", [*parts, order_col], descending=False, band=hash_band, rank_col="_r", weight="_copies"
+    ).withColumn("_start", F.col("_first_pos") + F.col("_r") - 1)
+    cols = [*df.columns, "_copies", "_start"]
+    placed = usual.select(cols).unionByName(crowded.select(cols))
+
     small = placed.where(F.col("_copies") <= chunk_rows).select(
         *df.columns, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)).alias(seq_col)
     )

@@ -359,3 +359,23 @@ def test_sequence_survives_a_flood_of_identical_rows(spark):
         times = [t for _, t in mine]
         known = [t for t in times if t is not None]
         assert known == sorted(known) and times[: len(known)] == known
+
+
+def test_sequence_splits_a_crowded_second(spark):
+    import datetime as _dt
+
+    from shoplake.operators.ranking import sequence_within
+
+    t0 = _dt.datetime(2025, 10, 1, 10, 0, 0)
+    rows = [(1, t0, "view", i % 40) for i in range(120)] + [(1, t0 + _dt.timedelta(seconds=1), "cart", 1)]
+    rows += [(1, None, "view", 3)] * 2 + [(1, t0 - _dt.timedelta(seconds=1), "view", 9)]
+    df = spark.createDataFrame(rows, "user_id bigint, event_ts timestamp_ntz, event_type string, product_id bigint")
+    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"], chunk_rows=7, window_rows=5).collect()
+    mine = sorted((r.seq, r.event_ts) for r in out)
+    assert [s for s, _ in mine] == list(range(1, len(rows) + 1))
+    times = [t for _, t in mine]
+    known = [t for t in times if t is not None]
+    assert known == sorted(known) and times[: len(known)] == known
+    from collections import Counter
+
+    assert Counter(tuple(r[:4]) for r in out) == Counter(rows)
