@@ -156,3 +156,25 @@ def test_checks_read_from_a_loaded_warehouse_equal_checks_from_the_log(spark, sf
     load_batch(wh, tables.shop_events(spark, sf0001))
     stored = _rows(quality.warehouse_checks(spark, sf0001, warehouse=wh))
     assert stored == _rows(quality.warehouse_checks(spark, sf0001))
+
+
+def test_failing_checks_raise_when_asked(spark, sf0001):
+    import pytest
+
+    from shoplake.plans import quality
+
+    results = quality.warehouse_checks(spark, sf0001)
+    assert results.where(~F.col("passed")).count() > 0
+    with pytest.raises(quality.QualityCheckFailed):
+        quality.warehouse_checks(spark, sf0001, fail_on_error=True)
+
+
+def test_recommended_settings():
+    from shoplake.session import recommended_conf
+
+    conf = recommended_conf(4000, "/mnt/shared/shoplake")
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 12000
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+    assert conf["spark.checkpoint.dir"] == "/mnt/shared/shoplake"
