@@ -12,7 +12,6 @@ Inserts bind by position, so rows are always selected in table order first.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -35,23 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
     Jobs cut lineage and store layers there, so it must be storage every
-    executor can reach.  Raises when the session names none.
+    executor can reach.  A session that names none gets a folder inside its
+    warehouse, which executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    if not root and sc.master.startswith("local"):
-        # A single-machine session has no cluster storage: its own temporary
-        # folder is shared by every executor thread.
-        root = tempfile.mkdtemp(prefix="shoplake-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to storage that every executor can reach"
-        )
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
