@@ -42,6 +42,8 @@ def track_groups(spark: SparkSession, content: str, schema: T.StructType, state:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small states: space set aside for each would outweigh their content.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = session.readStream.schema(schema).parquet(content)
     records = arrivals.groupBy("digest").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.decontamination import contaminated
 from shoplake.llm.exact_dedup import exact_duplicates
 from shoplake.llm.licences import licences
+from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.quality import score_quality, train_quality_model
 from shoplake.llm.toxicity import score_toxicity, train_toxicity_model
@@ -85,3 +86,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage found in a document."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and its number of links."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("row_hash")

@@ -11,7 +11,7 @@ has not seen makes the scores probabilities.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +182,14 @@ def train_quality_model(sample: DataFrame) -> bytes:
     return row.model if row else next(train(iter(())))["model"][0].as_py()
 
 
+def _scorer(model: bytes) -> Callable[[pa.Array], np.ndarray]:
+    weights = dict(np.load(io.BytesIO(model)))
+    vectors, net = weights.pop("vectors"), Network(weights)
+    return lambda column: np.concatenate(
+        [net.score(pooled(vectors, *tokens(block))) for block in blocks(column)] or [np.zeros(0)]
+    )
+
+
 def score_quality(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, score`` of every row: the probability of good quality, from 0
     to 1.  Null and empty texts get the score of a document without words."""
@@ -189,12 +197,20 @@ def score_quality(docs: DataFrame, model: bytes) -> DataFrame:
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = dict(np.load(io.BytesIO(sent.value)))
-        vectors, net = weights.pop("vectors"), Network(weights)
+        scores = _scorer(sent.value)
         for batch in batches:
-            scores = [net.score(pooled(vectors, *tokens(block))) for block in blocks(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["doc_id", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, schema)
+
+
+def with_quality(docs: DataFrame, model: bytes, least: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose score is at least ``least``."""
+    sent, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(sent.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(place)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
