@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.decontamination import contaminated
 from shoplake.llm.exact_dedup import exact_duplicates
+from shoplake.llm.language_model import corpus_counts, score_texts
 from shoplake.llm.licences import licences
 from shoplake.llm.near_duplicates import near_duplicates
 from shoplake.llm.packing import pack_documents
+from shoplake.llm.passage_dedup import without_repeated_passages
 from shoplake.llm.quality import score_quality, train_quality_model
+from shoplake.llm.scratch import Scratch
+from shoplake.llm.substring_dedup import without_repeated_strings
 from shoplake.llm.toxicity import score_toxicity, train_toxicity_model
 from shoplake.llm.training import in_fold, labelled_sample
 from shoplake.sources.tables import read_table
@@ -91,3 +95,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and its number of links."""
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("row_hash")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in passages of 13 words or more
+    that an earlier document holds, and the SHA-256 of the words that are left."""
+    left = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a byte model and a word model of
+    six sevenths of the documents; the rest are held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    counts = Scratch(spark, "language-model").store("counts", corpus_counts(docs.where(~held_out)))
+    return score_texts(docs, counts).withColumn("held_out", held_out)
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes lie in strings of 100 bytes or more
+    that occur earlier, and the SHA-256 of the bytes that are left."""
+    left = without_repeated_strings(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
