@@ -69,7 +69,7 @@ def category_levels(code: str | Column = "category_code") -> list[Column]:
 
 def category_depth(code: str | Column = "category_code") -> Column:
     """Number of dot-separated parts, empty ones included; 0 for NULL."""
-    return F.coalesce(F.size(F.split(col(code), "[.]", -1)), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(F.split(col(code), "[.]", -1)), F.lit(0)).cast("int")
 
 
 def brand_label(brand: str | Column = "brand") -> Column:

@@ -25,8 +25,9 @@ class QualityCheckFailed(RuntimeError):
 
 
 def _store(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """Write a report as a new table of the warehouse and return it read back."""
-    df.write.format("parquet").saveAsTable(f"`{wh.database}`.`{name}`")
+    """Write a report as a table of the warehouse, in place of an earlier run's,
+    and return it read back."""
+    df.write.format("parquet").mode("overwrite").saveAsTable(f"`{wh.database}`.`{name}`")
     return wh.spark.table(f"{wh.database}.{name}")
 
 
@@ -166,7 +167,7 @@ def compare_expectations(expectations: DataFrame, metrics: DataFrame) -> DataFra
 
 def assert_checks_pass(results: DataFrame) -> None:
     """Raise :class:`QualityCheckFailed` naming the failed checks, if any."""
-    failed = results.where(~F.col("passed")).select("check_name").limit(50).collect()
+    failed = results.where(~F.col("passed")).select("check_name").collect()
     if failed:
         raise QualityCheckFailed("failed checks: " + ", ".join(r[0] for r in failed))
 

@@ -143,6 +143,17 @@ class Warehouse:
         present in ``df`` (dynamic partition overwrite)."""
         self._ordered(df, table).write.insertInto(f"{self.database}.{table}", overwrite=True)
 
+    def clear_days(self, table: str, days: list[str]) -> None:
+        """Empty the listed days of a layer.  A write to a named partition
+        replaces it even when there are no rows to write."""
+        fields = [f for f in LAYER_TABLES[table].fields if f.name != "dt"]
+        nothing = ", ".join(f"CAST(NULL AS {_ddl_type(f.dataType)}) AS `{f.name}`" for f in fields)
+        for day in days:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} PARTITION (dt = :day) SELECT {nothing} WHERE false",
+                args={"day": day},
+            )
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to their day partitions; no partition is rewritten."""
         self._ordered(df, table).write.insertInto(f"{self.database}.{table}", overwrite=False)

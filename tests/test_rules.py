@@ -15,36 +15,28 @@ from shoplake.operators.ranking import rank_by_count
 from shoplake.schemas import STAGING
 from shoplake.sources.landing import reject_lines, staging_records, text_records
 from shoplake.warehouse.catalog import FUNNEL_TABLE, RAW_TABLE, Warehouse, new_run_folder
-from shoplake.warehouse.load import full_refresh, load_batch, reload_days
+from shoplake.warehouse.load import LoadInterrupted, full_refresh, load_batch, reload_days
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 
-# A one-day sample of 20 records: six users, seven sessions; the view on the
-# ninth record carries a stray comma before the price (10 fields).
-SAMPLE = [
-    "2019-10-01 00:00:00 UTC,view,5100001,2053013552326770905,,,289.52,541312140,sess-b",
-    "2019-10-01 00:00:02 UTC,view,5100002,2053013556462354143,kids.toys,cubic,33.20,554748717,sess-c",
-    "2019-10-01 00:00:04 UTC,view,5100003,2053013552293216471,,,,543742008,sess-f",
-    "2019-10-01 00:00:06 UTC,view,5100004,2053013558920217191,computers.notebook,acme,45.10,516552940,sess-d",
-    "2019-10-01 00:00:08 UTC,view,5100005,2053013555631882655,electronics.smartphone,zeta,1422.00,526595547,sess-a",
-    "2019-10-01 00:00:10 UTC,view,5100006,2053013558920217191,computers.notebook.gaming,acme,77.00,532647354,sess-e",
-    "2019-10-01 00:00:12 UTC,cart,5100005,2053013555631882655,electronics.smartphone,zeta,1422.00,526595547,sess-a",
-    "2019-10-01 00:00:14 UTC,view,5100007,2053013552326770905,,,1422.00,526595547,sess-a",
-    "2019-10-01 00:00:16 UTC,view,5100001,2053013552326770905,apparel.shoes,,35.79,541312140,sess-b",
-    "2019-10-01 00:00:18 UTC,cart,5100002,2053013556462354143,kids.toys,cubic,33.20,554748717,sess-c",
-    "2019-10-01 00:00:20 UTC,view,5100001,2053013552326770905,apparel.shoes,nova,273.65,541312140,sess-b",
-    "2019-10-01 00:00:22 UTC,purchase,5100005,2053013555631882655,electronics.smartphone,zeta,1422.00,526595547,sess-a",
-    "2019-10-01 00:00:24 UTC,view,5100006,2053013558920217191,computers.notebook.gaming,acme,77.00,532647354,sess-e",
-    "2019-10-01 00:00:26 UTC,purchase,5100002,2053013556462354143,kids.toys,cubic,33.20,554748717,sess-c",
-    "2019-10-01 00:00:28 UTC,view,5100008,2053013556462354143,kids.toys.lego,cubic,12.00,554748717,sess-g",
-    "2019-10-01 00:00:30 UTC,cart,5100001,2053013552326770905,apparel.shoes,nova,273.65,541312140,sess-b",
-    "2019-10-01 00:00:32 UTC,view,5100004,2053013558920217191,computers.notebook,acme,45.10,516552940,sess-d",
-    "2019-10-01 00:00:34 UTC,view,5100006,2053013558920217191,computers.notebook.gaming,acme,77.00,532647354,sess-e",
-    "2019-10-01 00:00:36 UTC,cart,5100004,2053013558920217191,computers.notebook,acme,45.10,516552940,sess-d",
-    "2019-10-01 00:00:38 UTC,purchase,5100001,2053013552326770905,apparel.shoes,nova,273.65,541312140,sess-b",
+# One day of a made-up garden, toy and book shop: 14 records of five shoppers,
+# of which one has no valid user id.
+SHOP_DAY = [
+    "2025-11-03 08:15:00 UTC,view,70000001,3100000000000000001,garden.tools.saws,oakley,24.90,810000011,m1",
+    "2025-11-03 08:16:10 UTC,cart,70000001,3100000000000000001,garden.tools.saws,oakley,24.90,810000011,m1",
+    "2025-11-03 09:00:00 UTC,view,70000002,3100000000000000002,toys,bimbo,8.00,810000022,m2",
+    "2025-11-03 09:05:00 UTC,view,70000003,3100000000000000002,toys,,9.50,810000022,m2",
+    "2025-11-03 10:30:00 UTC,purchase,70000004,3100000000000000003,books.novels,quill,12.25,810000033,m3",
+    "2025-11-03 10:31:00 UTC,purchase,70000005,3100000000000000003,books.novels,quill,7.75,810000033,m3",
+    "2025-11-03 11:00:00 UTC,view,70000006,3100000000000000004,,,100.00,810000044,m4",
+    "2025-11-03 11:01:00 UTC,cart,70000006,3100000000000000004,,,100.00,810000044,m4",
+    "2025-11-03 11:02:00 UTC,purchase,70000006,3100000000000000004,,,100.00,810000044,m4",
+    "2025-11-03 11:30:00 UTC,view,70000006,3100000000000000004,,,100.00,guest,m8",
+    "2025-11-03 12:00:00 UTC,view,70000007,3100000000000000005,garden,fern,3.10,810000055,m5",
+    "2025-11-03 12:10:00 UTC,view,70000007,3100000000000000005,garden,fern,3.10,810000055,m5",
+    "2025-11-03 13:00:00 UTC,view,70000001,3100000000000000001,garden.tools.saws,oakley,24.90,810000011,m6",
+    "2025-11-03 18:00:00 UTC,cart,70000002,3100000000000000002,toys,bimbo,8.00,810000022,m7",
 ]
-# Make record 9 malformed: an extra empty field before the price.
-SAMPLE[8] = "2019-10-01 00:00:16 UTC,view,5100001,2053013552326770905,apparel.shoes,,,35.79,541312140,sess-b"
 
 
 def landing(spark, records, file_name="landing/2019-10-01/events_2019-10-01_ld00_000.csv"):
@@ -60,47 +52,66 @@ def ev(time, etype, user, price=10.0, session="s", code=None, product=1):
     return (time, etype, product, 7, code, "b", price, user, session)
 
 
-# -- golden sample ---------------------------------------------------------------
-
-
-def test_golden_sample_end_to_end(spark):
-    staged = staging_records(landing(spark, SAMPLE))
-    assert staged.count() == 19
-    assert len(staged.collect()) == 19
-    wh = Warehouse(spark, new_run_folder(spark, "golden"))
-    funnel = load_batch(wh, staged).collect()
-    assert wh.table(RAW_TABLE).count() == 19
-    assert wh.table("dwd_events_clean").count() == 19
-    user_day = wh.table("dws_user_behavior")
-    assert user_day.count() == 6
-    (f,) = funnel
-    assert (f.view_users, f.cart_users, f.purchase_users) == (6, 4, 3)
-    assert (f.view_to_cart_rate, f.cart_to_purchase_rate) == (0.6667, 0.75)
-    top = users.top_spender(user_day).collect()[0]
-    assert (top.user_id, top.purchase_amt) == (526595547, 1422.0)
-    ranks = {r.user_id: r.spending_rank for r in users.spending_rank(user_day, "2019-10-01").collect()}
-    assert ranks == {526595547: 1, 541312140: 2, 554748717: 3, 516552940: 4, 532647354: 4, 543742008: 4}
-    clean = wh.table("dwd_events_clean")
-    pv = layers.pv_uv(clean).collect()[0]
-    assert (pv.pv, pv.uv, pv.pv_per_uv) == (12, 6, 2.0)
-    labels = {(r.user_id, r.user_session): r.session_type for r in sessions.session_paths(clean).collect()}
+# -- one day from files to reports --------------------------------------------------
+
+
+def test_one_day_through_all_layers(spark):
+    staged = staging_records(landing(spark, SHOP_DAY))
+    assert staged.count() == 13
+    wh = Warehouse(spark, new_run_folder(spark, "shop-day"))
+    (funnel,) = load_batch(wh, staged).collect()
+    assert (funnel.view_users, funnel.cart_users, funnel.purchase_users) == (4, 3, 2)
+    assert (funnel.view_to_cart_rate, funnel.cart_to_purchase_rate) == (0.75, 0.6667)
+    assert wh.table(RAW_TABLE).count() == 13
+    user_day, clean = wh.table("dws_user_behavior"), wh.table("dwd_events_clean")
+    assert (user_day.count(), clean.count()) == (5, 13)
+    top = users.top_spender(user_day).head()
+    assert (top.user_id, top.purchase_amt) == (810000044, 100.0)
+    ranks = {r.user_id: r.spending_rank for r in users.spending_rank(user_day, "2025-11-03").collect()}
+    assert ranks == {810000044: 1, 810000033: 2, 810000011: 3, 810000022: 3, 810000055: 3}
+    views = layers.pv_uv(clean).head()
+    assert (views.pv, views.uv, views.pv_per_uv) == (7, 4, 1.75)
+    labels = {r.user_session: r.session_type for r in sessions.session_paths(clean).collect()}
     assert labels == {
-        (526595547, "sess-a"): "full_path",
-        (541312140, "sess-b"): "full_path",
-        (554748717, "sess-c"): "full_path",
-        (516552940, "sess-d"): "cart_abandon",
-        (532647354, "sess-e"): "browse_only",
-        (543742008, "sess-f"): "browse_only",
-        (554748717, "sess-g"): "browse_only",
+        "m1": "cart_abandon",
+        "m2": "browse_only",
+        "m3": "browse_only",
+        "m4": "full_path",
+        "m5": "browse_only",
+        "m6": "browse_only",
+        "m7": "cart_abandon",
     }
-    depths = clean.select(
-        F.when(F.col("category_l3").isNotNull(), 3).when(F.col("category_l1").isNotNull(), 2).otherwise(0).alias("d")
-    ).groupBy("d").count()
-    assert {r.d: r["count"] for r in depths.collect()} == {3: 4, 2: 12, 0: 3}
-    # A second run with the same batch changes nothing.
+    levels = clean.where("user_id = 810000033").select("category_l1", "category_l2", "category_l3").distinct()
+    assert [tuple(r) for r in levels.collect()] == [("books", "novels", None)]
+    # The same batch again changes nothing.
     load_batch(wh, staged)
-    assert wh.table(RAW_TABLE).count() == 19
-    assert wh.table(FUNNEL_TABLE).count() == 1
+    assert (wh.table(RAW_TABLE).count(), wh.table(FUNNEL_TABLE).count()) == (13, 1)
+
+
+def test_a_reloaded_day_without_clean_rows_leaves_no_old_rows(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "emptied"))
+    days = [ev(f"2025-11-0{n} 10:00:00 UTC", "view", 200001) for n in (3, 4)]
+    load_batch(wh, staging(spark, days))
+    load_batch(wh, staging(spark, [ev("2025-11-03 11:00:00 UTC", "purchase", 200001, price=None)]))
+    assert wh.table(RAW_TABLE).where("dt = '2025-11-03'").count() == 1
+    for table in ("dwd_events_clean", "dws_user_behavior", FUNNEL_TABLE):
+        assert [r.dt for r in wh.table(table).select("dt").collect()] == ["2025-11-04"]
+
+
+def test_a_stopped_batch_keeps_its_rows_when_another_loads_first(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "interleaved"))
+    first, second = (staging(spark, [ev(f"2025-11-0{n} 10:00:00 UTC", "view", 200001)]) for n in (3, 4))
+    with pytest.raises(LoadInterrupted):
+        load_batch(wh, first, batch_id="a", stop_after="staging")
+    load_batch(wh, second, batch_id="b")
+    load_batch(wh, first, batch_id="a")
+    assert sorted(r.dt for r in wh.table(FUNNEL_TABLE).collect()) == ["2025-11-03", "2025-11-04"]
+
+
+def test_a_long_quoted_field_loads(spark):
+    line = f'2025-11-03 10:00:00 UTC,view,1,2,"{"x, " * 40_000}",b,1.5,200001,s'
+    (row,) = staging_records(landing(spark, [line])).collect()
+    assert len(row.category_code) == 120_000
 
 
 # -- CSV records -----------------------------------------------------------------------
@@ -141,8 +152,8 @@ def test_csv_dialect_and_rejections(spark):
 
 
 def test_several_files_each_with_header(spark):
-    a = landing(spark, [SAMPLE[0]], "landing/2019-10-01/a.csv")
-    b = landing(spark, [SAMPLE[1]], "landing/2019-10-01/b.csv")
+    a = landing(spark, [SHOP_DAY[0]], "landing/2019-10-01/a.csv")
+    b = landing(spark, [SHOP_DAY[1]], "landing/2019-10-01/b.csv")
     assert staging_records(a.unionByName(b)).count() == 2
 
 
