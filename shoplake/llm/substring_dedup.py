@@ -141,7 +141,14 @@ def without_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             new = np.append(False, (rank[by][1:] != rank[by][:-1]) | (row_hash[by][1:] != row_hash[by][:-1]))
             origin = np.empty(len(by), np.int64)
             origin[by] = np.cumsum(new) << 32
-            later = later_windows(table["string"].to_pylist(), origin + at, width)
+            # Equal windows share an anchor, and windows of one string never are equal.
+            _, anchor, size = np.unique(table["hash"].to_numpy(), return_inverse=True, return_counts=True)
+            shared = np.flatnonzero(size[anchor] > 1)
+            later = [shared[:0]] * len(table)
+            if len(shared):
+                strings = table["string"].take(pa.array(shared)).to_pylist()
+                for i, places in zip(shared, later_windows(strings, (origin + at)[shared], width), strict=True):
+                    later[i] = places
             columns = [table[c].combine_chunks() for c in ("hash", "key", "rank", "row_hash", "at")]
             kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
             return pa.RecordBatch.from_arrays(
