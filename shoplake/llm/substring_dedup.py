@@ -2,8 +2,8 @@
 
 Every window of the given width is sent to a task by its anchor, together with
 its neighbours of the same anchor as one short string; equal windows meet in
-the same task.  There the suffixes of all strings are sorted column by column,
-and windows with a common prefix of the full width are equal.
+the same task.  There the strings are aligned by their anchors and their suffixes
+sorted column by column; windows with a common prefix of the full width are equal.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.passage_dedup import LAST
 from shoplake.llm.repeats import anchor_places, hash_filter
 from shoplake.llm.scratch import Scratch
-from shoplake.llm.suffix_order import sorted_suffixes
+from shoplake.llm.suffix_order import aligned, sorted_columns
 from shoplake.llm.words import Block, blocks, scramble, windows
 
 #: Strings that a task sorts together, unless one anchor has more.
@@ -45,19 +45,25 @@ def runs(places: np.ndarray) -> list[dict[str, int]]:
     return [{"from": int(a), "to": int(b)} for a, b in zip(places[first], places[last], strict=True)] if len(places) else []
 
 
-def later_windows(strings: list[bytes], origin: np.ndarray, width: int) -> list[np.ndarray]:
+def later_windows(strings: list[bytes], anchors: np.ndarray, origin: np.ndarray, width: int) -> list[np.ndarray]:
     """Per string, where windows start that occur earlier in some string.
 
+    ``anchors`` has the place of each string's anchor: equal windows have it at
+    the same distance, so they start in the same column once anchors are aligned.
     ``origin`` orders the first bytes of the strings over the whole corpus.
     """
-    string, length, common = sorted_suffixes(strings)
-    sizes = np.array([len(s) for s in strings])
-    offset = sizes[string] - length
-    order = origin[string] + offset
-    group = np.flatnonzero(common < width)
-    least = np.repeat(np.minimum.reduceat(order, group), np.diff(np.append(group, len(order))))
-    later = (order > least) & (length >= width)
-    string, offset = string[later], offset[later]
+    table, starts = aligned(strings, anchors)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for column, string, common in sorted_columns(table):
+        group = np.flatnonzero(common < width)
+        if len(group) == len(string):
+            continue
+        offset = column - starts[string]
+        order = origin[string] + offset
+        least = np.repeat(np.minimum.reduceat(order, group), np.diff(np.append(group, len(order))))
+        later = order > least
+        found.append((string[later], offset[later]))
+    string, offset = (np.concatenate(x) for x in zip(*found, strict=True))
     by = np.lexsort((offset, string))
     return np.split(offset[by], np.searchsorted(string[by], np.arange(1, len(strings))))
 
@@ -112,22 +118,27 @@ def without_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
                         pa.array(rank[row]),
                         pa.array(row_hash[row]),
                         pa.array(at[first] - block.bounds[doc[first]]),
+                        pa.array(place[first] - at[first]),
                         pa.array([data[a : b + width] for a, b in zip(at[first], at[last], strict=True)], pa.binary()),
                     ],
-                    ["hash", "rank", "row_hash", "at", "string"],
+                    ["hash", "rank", "row_hash", "at", "anchor", "string"],
                 )
 
     found = (
         rows.select("rank", "row_hash", "text")
-        .mapInArrow(strings, "hash long, rank long, row_hash long, at long, string binary")
+        .mapInArrow(strings, "hash long, rank long, row_hash long, at long, anchor long, string binary")
         .withColumn("key", F.xxhash64("string"))
     )
     distinct = (
         found.groupBy("hash", "key")
-        .agg(F.min(F.struct("rank", "row_hash", "at")).alias("first"), F.first("string").alias("string"))
+        .agg(
+            F.min(F.struct("rank", "row_hash", "at")).alias("first"),
+            F.first("anchor").alias("anchor"),
+            F.first("string").alias("string"),
+        )
         .repartition("hash")
         .sortWithinPartitions("hash")
-        .select("hash", "key", "first.rank", "first.row_hash", "first.at", "string")
+        .select("hash", "key", "first.rank", "first.row_hash", "first.at", "anchor", "string")
     )
     run_type = "array<struct<from: long, to: long>>"
 
@@ -147,7 +158,8 @@ def without_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             later = [shared[:0]] * len(table)
             if len(shared):
                 strings = table["string"].take(pa.array(shared)).to_pylist()
-                for i, places in zip(shared, later_windows(strings, (origin + at)[shared], width), strict=True):
+                anchors = table["anchor"].to_numpy()[shared]
+                for i, places in zip(shared, later_windows(strings, anchors, (origin + at)[shared], width), strict=True):
                     later[i] = places
             columns = [table[c].combine_chunks() for c in ("hash", "key", "rank", "row_hash", "at")]
             kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))

@@ -1,81 +1,51 @@
-"""The sorted suffixes of many short strings, built column by column.
+"""The order of the suffixes of many short strings, column by column.
 
-Each round puts one more symbol of every string, from the last to the first, in
-front of its suffix and inserts that suffix into the sorted collection.  What is
-kept is the symbol before each suffix (the Burrows-Wheeler transform), which
-tells where the next suffixes go, and the length of the common prefix with the
-suffix before it.  All arrays are read and written in order.
+The strings stand below each other in a table.  Each round puts the next symbol
+to the left in front of every string's suffix.  Two things are updated: the
+symbols before the sorted suffixes (a column of the Burrows-Wheeler transform),
+which tell the next order, and the length of the common prefix with the suffix
+before.  A round reads and writes one entry a string.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
-def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all suffixes in order (a string's end sorts first, and ends differ):
-    their string, their length, and the common prefix with the one before."""
-    count = len(strings)
-    sizes = np.array([len(s) for s in strings], np.int64)
-    raw = np.frombuffer(b"".join(strings), np.uint8)
-    # UTF-8 never uses all 256 bytes, so 0 is free to say that nothing stands before.
-    symbols = np.zeros(256, np.uint8)
-    used = np.unique(raw)
-    symbols[used] = np.arange(1, len(used) + 1)
-    text, ends = np.append(symbols[raw], np.uint8(0)), np.cumsum(sizes)
+def aligned(strings: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strings as a table of symbols, and the column where each starts.
 
-    before = np.where(sizes > 0, text[ends - 1], 0).astype(np.uint8)
-    common = np.zeros(count + 1, np.int32)
-    string, length = np.arange(count, dtype=np.int32), np.zeros(count, np.int32)
-    latest = np.arange(count)
-    active = np.flatnonzero(sizes > 0)
-    done = 0
-    while len(active):
-        done += 1
-        size = len(before)
+    The byte at its place is in the same column for every string.  Rows of the
+    table are columns of the strings; 0 stands where a string has no byte.
+    """
+    sizes = np.array([len(s) for s in strings], np.int64)
+    starts = places.max() - places
+    table = np.zeros((int((starts + sizes).max()), len(strings)), np.uint8)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # UTF-8 has no byte 255, so all symbols fit above 0.
+    table[np.repeat(starts, sizes) + within, np.repeat(np.arange(len(strings)), sizes)] = (
+        np.frombuffer(b"".join(strings), np.uint8) + np.uint8(1)
+    )
+    return table, starts
+
+
+def sorted_columns(table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each column, from the last to the first: the strings in the order of
+    their suffixes from there, and each one's common prefix with the one before.
+
+    Strings without a symbol in the column come first and share nothing.
+    """
+    count = table.shape[1]
+    string, common = np.arange(count), np.zeros(count + 1, np.int32)
+    for column in range(len(table) - 1, -1, -1):
+        before = table[column][string]
         order = np.argsort(before, kind="stable")
-        place = np.empty(size, np.int64)
-        place[order] = np.arange(size)
-        starts = size - np.count_nonzero(before)
-
-        active = active[np.argsort(-latest[active])]
-        at = latest[active]
-        spot = place[at]
-        new = count + spot - starts
-        above = order[np.maximum(spot - 1, 0)]
-        below = order[np.minimum(spot + 1, size - 1)]
-        has_above = (spot > starts) & (before[above] == before[at])
-        has_below = (spot + 1 < size) & (before[below] == before[at])
-        prefix = np.zeros(len(active), np.int32)
-        prefix[has_above] = 1 + _least(common, above[has_above] + 1, at[has_above] + 1)
-        next_prefix = 1 + _least(common, at[has_below] + 1, below[has_below] + 1)
-
-        old = np.ones(size + len(active), bool)
-        old[new] = False
-        more = sizes[active] > done
-        symbol = np.where(more, text[ends[active] - done - 1], 0)
-        before = _inserted(before, old, new, symbol)
-        string = _inserted(string, old, new, active)
-        length = _inserted(length, old, new, done)
-        common = _inserted(common, np.append(old, True), new, prefix)
-        common[new[has_below] + 1] = next_prefix
-        latest[active] = new
-        active = active[more]
-    return string, length, common[:-1]
-
-
-def _inserted(values: np.ndarray, old: np.ndarray, new: np.ndarray, added: np.ndarray | int) -> np.ndarray:
-    out = np.empty(len(old), values.dtype)
-    out[old] = values
-    out[new] = added
-    return out
-
-
-def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Minima of the ranges from ``starts`` to before ``ends``; starts fall."""
-    if not len(starts):
-        return np.zeros(0, values.dtype)
-    order = np.argsort(-starts, kind="stable")
-    out = np.empty(len(starts), values.dtype)
-    out[order] = np.minimum.reduceat(values, np.stack([starts, ends], 1)[order].ravel())[::2]
-    return out
+        before, string = before[order], string[order]
+        same = (before[1:] == before[:-1]) & (before[1:] > 0)
+        # From one suffix with this symbol to the next: the least of all between.
+        least = np.minimum.reduceat(common, order + 1)[:-1]
+        common = np.zeros(count + 1, np.int32)
+        common[1:-1][same] = least[same] + 1
+        yield column, string, common[:-1]

@@ -3,12 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from corpus_tables import documents
 
 from shoplake.llm import jobs, substring_dedup
 from shoplake.llm.substring_dedup import without_repeated_strings
-from shoplake.llm.suffix_order import sorted_suffixes
+from shoplake.llm.suffix_order import aligned, sorted_columns
 
 
 def brute_force(rows, width=100):
@@ -30,12 +31,18 @@ def brute_force(rows, width=100):
 def test_suffixes_are_sorted_with_their_common_prefixes():
     draw = random.Random(6)
     for _ in range(60):
-        strings = ["".join(draw.choices("abc", k=draw.randint(0, 12))).encode() for _ in range(draw.randint(1, 9))]
-        string, length, common = sorted_suffixes(strings)
-        found = [strings[s][len(strings[s]) - n :] for s, n in zip(string, length, strict=True)]
-        assert found == sorted(s[i:] for s in strings for i in range(len(s) + 1))
-        for a, b, n in zip(found, found[1:], common[1:], strict=False):
-            assert n == next((i for i in range(min(len(a), len(b))) if a[i] != b[i]), min(len(a), len(b)))
+        strings = ["".join(draw.choices("abc", k=draw.randint(1, 12))).encode() for _ in range(draw.randint(1, 9))]
+        table, starts = aligned(strings, np.array([draw.randrange(len(s)) for s in strings]))
+        columns = 0
+        for column, string, common in sorted_columns(table):
+            columns += 1
+            inside = [0 <= column - a < len(s) for a, s in zip(starts, strings, strict=True)]
+            found = [strings[s][column - starts[s] :] if inside[s] else b"" for s in string]
+            assert sorted(string) == list(range(len(strings)))
+            assert found == sorted(found)
+            for a, b, n in zip(found, found[1:], common[1:], strict=False):
+                assert n == next((i for i in range(min(len(a), len(b))) if a[i] != b[i]), min(len(a), len(b)))
+        assert columns == len(table)
 
 
 def test_matches_brute_force_on_the_tables(spark, sf001):
