@@ -22,7 +22,7 @@ USER_FLOOR = 100000
 HEADER_TIME = "event_time"
 
 # Money is summed exactly as decimal; prices carry at most a few decimals.
-MONEY = T.DecimalType(38, 6)
+MONEY = T.DecimalType(24, 6)
 
 # Unit price bands: (label, upper bound, exclusive); the last band is open-ended.
 PRICE_BANDS = [
@@ -79,15 +79,27 @@ def brand_label(brand: str | Column = "brand") -> Column:
 
 
 def money(price: str | Column = "price") -> Column:
-    """A price as an exact decimal taken from its shortest decimal form."""
-    return col(price).cast(MONEY)
+    """A price as an exact decimal taken from its shortest decimal form; NULL
+    from 10^18 on, where :func:`huge_price` has it."""
+    return col(price).try_cast(MONEY)
+
+
+def huge_price(price: str | Column = "price") -> Column:
+    """A price that does not fit :func:`money`, as a double; else NULL."""
+    return F.when(money(price).isNull(), col(price).cast("double"))
+
+
+def money_total(exact: str | Column, huge: str | Column) -> Column:
+    """One double from the sums of :func:`money` and of :func:`huge_price`, 0.0
+    when there are none.  Without huge prices the sum is exact."""
+    return F.coalesce(col(exact).cast("double"), F.lit(0.0)) + F.coalesce(col(huge), F.lit(0.0))
 
 
 def money_sum(price: str | Column, condition: Column | None = None) -> Column:
-    """Exact decimal sum of prices (optionally only where ``condition``), 0.0 when
-    there are none, returned as double."""
-    value = money(price) if condition is None else F.when(condition, money(price))
-    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY)).cast("double")
+    """Sum of prices (optionally only where ``condition``) as a double, added up
+    as exact decimals; 0.0 when there are none."""
+    price = col(price) if condition is None else F.when(condition, col(price))
+    return money_total(F.sum(money(price)), F.sum(huge_price(price)))
 
 
 def ratio_half_up(numerator: str | Column, denominator: str | Column, places: int) -> Column:
@@ -100,7 +112,8 @@ def ratio_half_up(numerator: str | Column, denominator: str | Column, places: in
     n = col(numerator).cast("long")
     d = col(denominator).cast("long")
     scale = 10**places
-    rounded = F.floor((n * (2 * scale) + d) / (d * 2))
+    total = n * (2 * scale) + d
+    rounded = (total - total % (d * 2)) / (d * 2)
     return F.when(d > 0, rounded / F.lit(float(scale)))
 
 

@@ -1,11 +1,9 @@
 """Joins between the clean and user-day layers.
 
-Both sides are keyed by ``(user_id, dt)``.  When both come from the same
-aggregation they are already hash-partitioned on those keys and Spark reuses
-the partitioning; when both are stored bucketed by ``user_id`` the join reads
-them bucket by bucket with no exchange.  A crawler's user-day is a hot key on
-the event side; adaptive skew-join handling splits it, and the user-day side
-has exactly one row per key.
+Both sides are keyed by ``(user_id, dt)``.  When both are stored bucketed by
+``user_id`` the join reads them bucket by bucket with no exchange.  A crawler's
+user-day is a hot key on the event side; adaptive skew-join handling splits it
+if the user-day side, with exactly one row per key, is read from storage.
 """
 
 from __future__ import annotations

@@ -8,10 +8,19 @@ both levels instead of an ``Expand`` over every distinct column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import is_event, MONEY, brand_label, category_depth, money, money_sum, price_band
+from shoplake.functions.columns import (
+    brand_label,
+    category_depth,
+    huge_price,
+    is_event,
+    money,
+    money_sum,
+    money_total,
+    price_band,
+)
 from shoplake.operators.layers import funnel_from_counts, user_day_flags
 from shoplake.operators.ranking import top_n
 
@@ -22,12 +31,13 @@ def category_daily_sales(clean: DataFrame) -> DataFrame:
         F.count_if(is_event("cart")).alias("c"),
         F.count_if(is_event("purchase")).alias("p"),
         F.sum(F.when(is_event("purchase"), money("price"))).alias("amt"),
+        F.sum(F.when(is_event("purchase"), huge_price("price"))).alias("huge"),
     )
     return per_user.groupBy("dt", "category_l1").agg(
         F.sum("v").cast("long").alias("views"),
         F.sum("c").cast("long").alias("carts"),
         F.sum("p").cast("long").alias("purchases"),
-        F.coalesce(F.sum("amt"), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
+        money_total(F.sum("amt"), F.sum("huge")).alias("revenue"),
         F.count_if(F.col("p") > 0).alias("buyers"),
     )
 
@@ -36,10 +46,11 @@ def _purchase_sales(purchases: DataFrame, keys: list[str]) -> DataFrame:
     per_user = purchases.groupBy(*keys, "user_id").agg(
         F.count(F.lit(1)).alias("p"),
         F.sum(money("price")).alias("amt"),
+        F.sum(huge_price("price")).alias("huge"),
     )
     return per_user.groupBy(*keys).agg(
         F.sum("p").cast("long").alias("purchases"),
-        F.sum("amt").cast("double").alias("revenue"),
+        money_total(F.sum("amt"), F.sum("huge")).alias("revenue"),
         F.count(F.lit(1)).alias("buyers"),
     )
 
@@ -128,36 +139,37 @@ def category_path(l1: str = "category_l1", l2: str = "category_l2", l3: str = "c
     return F.when(F.col(l1).isNotNull() | F.col(l2).isNotNull() | F.col(l3).isNotNull(), path)
 
 
-def _most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """Per key, the most frequent non-NULL value, ties to the smallest."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy(key).agg(
-        F.min_by(F.col(value), F.struct(-F.col("_n"), F.col(value))).alias(out)
-    )
-    return best
-
-
 def product_dimension(clean: DataFrame) -> DataFrame:
     """One row per product: its usual category id, path and brand, event
-    count and price range.  Modes are computed from per-value counts, so no
-    product's rows are ever collected into one list."""
-    rows = clean.where(F.col("product_id").isNotNull()).select(
-        "product_id",
-        "category_id",
-        category_path().alias("category_path"),
-        brand_label("brand").alias("brand_label"),
-        "price",
-    )
-    base = rows.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    cat = _most_frequent(rows, "product_id", "category_id", "category_id")
-    path = _most_frequent(rows, "product_id", "category_path", "category_path")
-    brand = _most_frequent(rows, "product_id", "brand_label", "brand_label")
-    out = base.join(cat, "product_id", "left").join(path, "product_id", "left").join(brand, "product_id", "left")
-    return out.select("product_id", "category_id", "category_path", "brand_label", "events", "min_price", "max_price")
+    count and price range.
+
+    The usual value is the most frequent one that is not NULL, ties to the
+    smallest.  Events are counted once per combination of values; these few rows
+    then meet by product, and all the rest is worked out there.
+    """
+    values = ["category_id", "category_path", "brand_label"]
+    counts = (
+        clean.where(F.col("product_id").isNotNull())
+        .select(
+            "product_id",
+            "category_id",
+            category_path().alias("category_path"),
+            brand_label("brand").alias("brand_label"),
+            "price",
+        )
+        .groupBy("product_id", *values)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("low"), F.max("price").alias("high"))
+        .repartition("product_id")
+    )
+    for value in values:
+        counts = counts.withColumn(f"{value}_n", F.sum("n").over(Window.partitionBy("product_id", value)))
+    usual = [
+        F.min_by(value, F.struct(F.col(value).isNull(), -F.col(f"{value}_n"), F.col(value))).alias(value)
+        for value in values
+    ]
+    return counts.groupBy("product_id").agg(
+        *usual, F.sum("n").alias("events"), F.min("low").alias("min_price"), F.max("high").alias("max_price")
+    )
 
 
 def category_depth_profile(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Analysis jobs over the layers, computed from the input tables.
 
-Each job takes ``(spark, data_dir)`` and returns a DataFrame; nothing is
-stored.  The reference SQL beside each job states the same result in DuckDB
+Each job takes ``(spark, data_dir)`` and returns a DataFrame.  The reference SQL beside each job states the same result in DuckDB
 over the input tables.
 """
 
@@ -16,7 +15,7 @@ from shoplake.plans.layers import clean_rows, user_day_rows
 from shoplake.plans.sql import money_sql, ratio_sql, with_layers
 from shoplake.sources import tables
 from shoplake.operators.users import DEFAULT_DAY
-from shoplake.warehouse.catalog import USER_DAY_TABLE, Warehouse
+from shoplake.warehouse.catalog import USER_DAY_TABLE, Warehouse, new_run_folder
 
 
 # -- ranks and spenders --------------------------------------------------------
@@ -180,9 +179,15 @@ def user_day_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean event joined with its user's totals for that day."""
+    """Each clean event joined with its user's totals for that day.
+
+    The totals are stored first: adaptive execution splits a crawler's day only
+    if both sides of the join are plain shuffles, not aggregates.
+    """
     clean = clean_rows(spark, data_dir)
-    return joins.events_with_user_day(clean, user_day_layer(clean))
+    totals, folder = user_day_layer(clean), new_run_folder(spark, "user-days")
+    totals.write.parquet(folder)
+    return joins.events_with_user_day(clean, spark.read.schema(totals.schema).parquet(folder))
 
 
 def viewers_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,10 @@ class Warehouse:
             # One task per day-bucket, so each day has at most clean_buckets files.
             bucket = F.pmod(F.hash(F.col("user_id")), F.lit(self.clean_buckets))
             ordered = ordered.repartition(F.col("dt"), bucket)
+        elif table == USER_DAY_TABLE:
+            # It comes from a shuffle by user: without this, every task would
+            # write a file for every day.  Large days still get several tasks.
+            ordered = ordered.hint("rebalance", F.col("dt"))
         return ordered
 
     def replace(self, table: str, df: DataFrame) -> None:

@@ -20,7 +20,7 @@ def test_day_scan_reads_one_partition(spark, sf001):
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(layers.pv_uv_daily(spark, sf001))
-    assert "PushedFilters: [IsNotNull(user_id)" in plan or "PushedFilters: [" in plan
+    assert "PushedFilters: [IsNotNull(" in plan
     assert "ReadSchema: struct<event_time:string,event_type:string,user_id:bigint>" in plan
 
 
@@ -68,3 +68,45 @@ def test_bucketed_layout_has_at_most_eight_files_per_day(spark, sf001):
 def test_top_n_uses_a_group_limit(spark, sf001):
     plan = plan_of(analytics.spending_rank_top_n(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_product_dimension_reads_the_log_once(spark, sf001):
+    plan = plan_of(analytics.product_dimension(spark, sf001))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_crawlers_day_is_split_in_the_join_with_its_totals(spark, sf001, monkeypatch):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    old = {k: spark.conf.get(k, None) for k in low}
+    clean_rows = analytics.clean_rows
+    # Several map tasks, as a large log has.
+    monkeypatch.setattr(analytics, "clean_rows", lambda *args: clean_rows(*args).repartition(8))
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        df = analytics.events_with_user_day(spark, sf001)
+        df.collect()
+        assert "skew=true" in plan_of(df)
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_user_days_are_written_in_few_files(spark, sf001, tmp_path):
+    import collections
+    import os
+
+    from shoplake.warehouse.catalog import USER_DAY_TABLE, Warehouse
+
+    store = Warehouse(spark, str(tmp_path / "store"))
+    store.create_tables()
+    store.replace(USER_DAY_TABLE, layers.user_day_rows(spark, sf001).repartition(40))
+    files = store.table(USER_DAY_TABLE).inputFiles()
+    per_day = collections.Counter(os.path.basename(os.path.dirname(f)) for f in files)
+    assert per_day and max(per_day.values()) <= 2

@@ -236,6 +236,21 @@ def test_user_day_two_days_and_zero_spend(spark):
     assert ud["2025-10-02"].purchase_amt == 30.3 and ud["2025-10-02"].purchase_cnt == 2
 
 
+def test_a_huge_price_does_not_stop_the_totals(spark):
+    rows = [
+        ev("2025-10-01 00:00:00 UTC", "purchase", 100001, 1e40),
+        ev("2025-10-01 00:00:01 UTC", "purchase", 100001, 20.2),
+        ev("2025-10-01 00:00:02 UTC", "purchase", 100002, 10.1),
+        ev("2025-10-02 00:00:02 UTC", "purchase", 100002, 20.2),
+        ev("2025-10-02 00:00:03 UTC", "purchase", 100001, 1.0),
+    ]
+    clean = layers.staging_to_clean(staging(spark, rows))
+    spent = {(r.user_id, r.dt): r.purchase_amt for r in layers.user_day_layer(clean).collect()}
+    assert spent[100001, "2025-10-01"] == 1e40 and spent[100002, "2025-10-01"] == 10.1
+    assert {r.user_id: r.spend for r in users.repeat_buyers(clean).collect()} == {100001: 1e40, 100002: 30.3}
+    assert {r.user_id: r.spend for r in users.user_lifetime_summary(clean).collect()} == {100001: 1e40, 100002: 30.3}
+
+
 def test_funnel_zero_denominators_and_rates_above_one(spark):
     rows = [
         ev("2025-10-01 00:00:00 UTC", "purchase", 100001),
