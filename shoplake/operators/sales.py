@@ -196,3 +196,26 @@ def daily_active_users(clean: DataFrame) -> DataFrame:
 
 def user_day_funnel_flags(clean: DataFrame) -> DataFrame:
     return user_day_flags(clean).select("dt", "user_id", "viewed", "carted", "bought")
+
+
+def brand_switching(clean: DataFrame) -> DataFrame:
+    """Per buyer, the time of the first purchase and how many brands the user
+    viewed before it.  Views without a brand do not count.
+
+    Events collapse to one row per user and brand before anything meets by user.
+    """
+    per_brand = (
+        clean.where(F.col("event_ts").isNotNull() & F.col("event_type").isin("view", "purchase"))
+        .groupBy("user_id", brand_label("brand").alias("brand_label"))
+        .agg(
+            F.min(F.when(is_event("view"), F.col("event_ts"))).alias("viewed"),
+            F.min(F.when(is_event("purchase"), F.col("event_ts"))).alias("bought"),
+        )
+        .withColumn("first_purchase_ts", F.min("bought").over(Window.partitionBy("user_id")))
+    )
+    before = (F.col("viewed") < F.col("first_purchase_ts")) & (F.col("brand_label") != "unknown")
+    return (
+        per_brand.where(F.col("first_purchase_ts").isNotNull())
+        .groupBy("user_id", "first_purchase_ts")
+        .agg(F.count_if(before).alias("brands_viewed"))
+    )

@@ -9,7 +9,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import is_event, seconds_between
@@ -99,3 +99,40 @@ def cart_abandon_products(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("abandon_sessions"),
         F.sum("cart_rows").cast("long").alias("cart_rows"),
     )
+
+
+def session_gap_split(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions by pauses: a user's events belong together until the next one
+    comes more than ``gap_minutes`` later.
+
+    ``matches_supplied`` tells whether all events of the session, and no others
+    of that user, carry one supplied session id.  Pauses are looked for among a
+    user's distinct times, so repeated rows never pile up in one task.
+    """
+    counts = (
+        clean.where(F.col("event_ts").isNotNull())
+        .groupBy("user_id", "event_ts", "user_session")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("event_ts")
+    pause = seconds_between(F.lag("event_ts").over(in_order), "event_ts")
+    times = (
+        counts.select("user_id", "event_ts")
+        .distinct()
+        .withColumn("first", F.coalesce(pause > gap_minutes * 60, F.lit(True)).cast("long"))
+        .select("user_id", "event_ts", F.sum("first").over(in_order).alias("session_no"))
+    )
+    parts = (
+        counts.join(times, ["user_id", "event_ts"])
+        .groupBy("user_id", "user_session", "session_no")
+        .agg(F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.sum("n").alias("n"))
+        .withColumn("spread", F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEYS)))
+    )
+    own = F.count_if(F.col("user_session").isNotNull() & (F.col("spread") == 1))
+    return parts.groupBy("user_id", "session_no").agg(
+        F.min("start").alias("start_ts"),
+        F.max("end").alias("end_ts"),
+        F.sum("n").alias("event_cnt"),
+        F.count("user_session").alias("supplied_sessions"),
+        ((F.count(F.lit(1)) == 1) & (own == 1)).alias("matches_supplied"),
+    )

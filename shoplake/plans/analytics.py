@@ -190,6 +190,16 @@ def events_with_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.events_with_user_day(clean, spark.read.schema(totals.schema).parquet(folder))
 
 
+def session_gap_split(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions derived from pauses in a user's activity, to check the supplied session ids."""
+    return sessions.session_gap_split(clean_rows(spark, data_dir), gap_minutes)
+
+
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer, how many brands the user viewed before the first purchase."""
+    return sales.brand_switching(clean_rows(spark, data_dir))
+
+
 def viewers_with_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user-day with a view, with that user's same-day purchases (left join)."""
     return joins.viewers_with_purchases(clean_rows(spark, data_dir))
@@ -555,3 +565,42 @@ FULL JOIN (SELECT DISTINCT dt, user_id FROM clean WHERE event_type = 'purchase')
   ON c.dt = b.dt AND c.user_id = b.user_id
 """
 )
+
+SESSION_GAP_SPLIT_SQL = with_layers(
+    """
+, timed AS (
+    SELECT user_id, user_session, event_ts, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS before
+    FROM clean WHERE event_ts IS NOT NULL
+),
+numbered AS (
+    SELECT user_id, user_session, event_ts,
+           CAST(sum(CASE WHEN event_ts <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY user_id ORDER BY event_ts) AS BIGINT) AS session_no
+    FROM timed
+),
+spread AS (
+    SELECT user_id, user_session, count(DISTINCT session_no) AS spread
+    FROM numbered WHERE user_session IS NOT NULL GROUP BY 1, 2
+)
+SELECT user_id, session_no, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS event_cnt,
+       count(DISTINCT user_session) AS supplied_sessions,
+       count(DISTINCT user_session) = 1 AND count(user_session) = count(*) AND max(spread) = 1 AS matches_supplied
+FROM numbered LEFT JOIN spread USING (user_id, user_session) GROUP BY 1, 2
+""".lstrip()
+)
+
+BRAND_SWITCHING_SQL = with_layers(
+    f"""
+, bought AS (
+    SELECT user_id, min(event_ts) AS first_purchase_ts FROM clean
+    WHERE event_type = 'purchase' AND event_ts IS NOT NULL GROUP BY 1
+),
+viewed AS (
+    SELECT user_id, event_ts, {_BRAND_LABEL} AS brand_label FROM clean WHERE event_type = 'view'
+)
+SELECT b.user_id, b.first_purchase_ts, count(DISTINCT v.brand_label) AS brands_viewed
+FROM bought b LEFT JOIN viewed v
+  ON v.user_id = b.user_id AND v.event_ts < b.first_purchase_ts AND v.brand_label <> 'unknown'
+GROUP BY 1, 2
+""".lstrip()
+)

@@ -308,6 +308,26 @@ def test_session_labels(spark):
     assert paths[(100002, "x")].event_cnt == 2 and paths[(100003, "x")].event_cnt == 1
 
 
+def test_sessions_by_pauses(spark):
+    rows = [
+        ev("2025-10-01 23:50:00 UTC", "view", 100001, session="a"),
+        ev("2025-10-02 00:20:00 UTC", "cart", 100001, session="a"),
+        ev("2025-10-02 00:50:01 UTC", "view", 100001, session="b"),
+        ev("2025-10-02 00:50:01 UTC", "view", 100001, session="b"),
+        ev("2025-10-02 00:50:01 UTC", "view", 100001, session="c"),
+        ev("2025-10-02 09:00:00 UTC", "view", 100001, session="c"),
+        ev("2025-10-02 09:00:00 UTC", "view", 100002, session=None),
+    ]
+    got = sessions.session_gap_split(layers.staging_to_clean(staging(spark, rows))).collect()
+    found = {(r.user_id, r.session_no): (r.event_cnt, r.supplied_sessions, r.matches_supplied) for r in got}
+    assert found == {
+        (100001, 1): (2, 1, True),
+        (100001, 2): (3, 2, False),
+        (100001, 3): (1, 1, False),
+        (100002, 1): (1, 0, False),
+    }
+
+
 def test_top_spender_is_best_single_day(spark):
     rows = [
         ev("2025-10-01 00:00:00 UTC", "purchase", 100001, 6.0),
