@@ -12,8 +12,8 @@ Exactly-once across restarts comes from Spark itself:
   lists only files of committed micro-batches;
 * the aggregated outputs (funnel, page views, user-day totals) keep running
   totals in the checkpointed state store (``outputMode("update")``), and each
-  micro-batch upserts the changed keys by replacing them whole.  A replayed
-  micro-batch carries the same totals, so upserting it again changes nothing.
+  micro-batch stores the changed rows under its own id (:class:`KeyedLayer`).
+  A replayed micro-batch carries the same totals and writes them again.
 
 No watermark is set: late records of any age still update their own day, as
 the warehouse requires; the state holds one small row per user-day.
@@ -27,13 +27,13 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.columns import money_sum, ratio_half_up
 from shoplake.operators.layers import clean_layer, funnel_from_counts, raw_layer
-from shoplake.schemas import FUNNEL, USER_DAY, USER_DAY_FLAGS, USER_DAY_VIEWS
+from shoplake.schemas import FUNNEL, PV_UV, USER_DAY, USER_DAY_FLAGS, USER_DAY_VIEWS
 from shoplake.sources.landing import file_lines, staging_records
-from shoplake.warehouse.catalog import batch_days
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +89,8 @@ def ingest_to_raw(
 
 
 def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A day-partitioned layer read back with its declared schema (an empty
-    frame when nothing has been written yet)."""
+    """A stored table read back with its declared schema (an empty frame when
+    nothing has been written yet)."""
     try:
         return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
     except AnalysisException as err:
@@ -99,32 +99,73 @@ def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def upsert_days(
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    schema,
-) -> DataFrame | None:
-    """Replace rows of ``path`` whose keys appear in ``batch``; other rows of
-    the touched days stay, untouched days are not rewritten.
-
-    Returns every row of the touched days after the merge (checkpointed, so
-    reading it again does not recompute the merge), or None when the batch is
-    empty."""
-    spark = batch.sparkSession
-    days = batch_days(batch)
-    if not days:
-        return None
-    existing = read_layer(spark, path, schema).where(F.col("dt").isin(days))
-    kept = existing.join(batch.select(*keys), list(keys), "left_anti")
-    merged = batch.select(schema.fieldNames()).unionByName(kept).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(path)
-    )
-    return merged
+class KeyedLayer:
+    """A layer with one row per key, stored as the changes of each micro-batch.
+
+    A batch writes only its changed rows, to a folder named by its id; a row's
+    newest change counts.  Nothing that readers need is ever replaced, so a
+    stop in the middle of a write loses nothing: the replayed batch writes its
+    own folder again.  Every ``merge_every`` batches the newest rows are
+    written together, which bounds what a reader has to go through.  Merges
+    take turns between two folders, and one counts once it is noted as complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, merge_every: int = 32):
+        self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
+        self.merge_every = merge_every
+
+    def _last_merge(self, before: int | None) -> int:
+        """The newest complete merge (of those before a batch), or -1."""
+        merges = read_layer(self.spark, f"{self.path}/merges", T.StructType().add("batch", "long"))
+        if before is not None:
+            merges = merges.where(F.col("batch") < before)
+        last = merges.agg(F.max("batch")).head()[0]
+        return -1 if last is None else last
+
+    def _merged_path(self, batch_id: int) -> str:
+        return f"{self.path}/merged-{batch_id // self.merge_every % 2}"
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest row of every key.  ``before`` leaves out merges made by
+        that batch or later ones, which a replay may be about to write again."""
+        merged = self._last_merge(before)
+        changes = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        rows = read_layer(self.spark, f"{self.path}/changes", changes).where(F.col("batch") > merged)
+        if merged >= 0:
+            older = read_layer(self.spark, self._merged_path(merged), self.schema)
+            rows = rows.unionByName(older.withColumn("batch", F.lit(merged).cast("long")))
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        return newest.select(*self.keys, "newest.*").select(self.schema.fieldNames())
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows of a micro-batch, which replace earlier rows of their keys."""
+        # Sorted by day, so that readers of a few days can skip most row groups.
+        rows = batch.select(self.schema.fieldNames()).sortWithinPartitions("dt")
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            whole = self.read(before=batch_id).repartitionByRange("dt", *self.keys).sortWithinPartitions("dt")
+            whole.write.mode("overwrite").parquet(self._merged_path(batch_id))
+            note = self.spark.range(batch_id, batch_id + 1, 1, 1).select(F.col("id").alias("batch"))
+            note.write.mode("append").parquet(f"{self.path}/merges")
+
+    def touched_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """All rows, after this batch, of the days that it has rows for."""
+        first, last = batch.agg(F.min("dt"), F.max("dt")).head()
+        rows = self.read(before=batch_id).where(F.col("dt").between(first, last))
+        return rows.join(batch.select("dt").distinct(), "dt", "left_semi")
+
+
+def user_day_totals(spark: SparkSession, path: str) -> KeyedLayer:
+    return KeyedLayer(spark, path, ["user_id", "dt"], USER_DAY)
+
+
+def daily_funnel(spark: SparkSession, out_dir: str) -> KeyedLayer:
+    return KeyedLayer(spark, f"{out_dir}/funnel", ["dt"], FUNNEL)
+
+
+def daily_page_views(spark: SparkSession, out_dir: str) -> KeyedLayer:
+    return KeyedLayer(spark, f"{out_dir}/pv_uv", ["dt"], PV_UV)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -183,8 +224,8 @@ def user_day_stream(
         money_sum("price", F.col("event_type") == "purchase").alias("purchase_amt"),
     )
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert_days(batch, user_day_path, ["user_id", "dt"], USER_DAY)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        user_day_totals(batch.sparkSession, user_day_path).upsert(batch, batch_id)
 
     return _upsert_stream(totals, checkpoint, on_batch, available_now)
 
@@ -200,7 +241,8 @@ def funnel_stream(
     """Keep the daily funnel current: per micro-batch, upsert the changed
     user-day step flags, then recompute the funnel rows of the touched days.
 
-    Layers: ``out_dir/flags`` (user-day flags) and ``out_dir/funnel``.
+    Layers: ``out_dir/flags`` (user-day flags) and ``out_dir/funnel``, which
+    :func:`daily_funnel` reads.
     """
     clean = clean_layer(raw_stream(spark, landing_dir, max_files))
     flags = clean.groupBy("dt", "user_id").agg(
@@ -208,15 +250,12 @@ def funnel_stream(
         F.bool_or(F.col("event_type") == "cart").alias("carted"),
         F.bool_or(F.col("event_type") == "purchase").alias("bought"),
     )
-    flags_schema = USER_DAY_FLAGS
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        steps = upsert_days(batch, f"{out_dir}/flags", ["dt", "user_id"], flags_schema)
-        if steps is not None:
-            funnel = funnel_from_counts(steps).select(FUNNEL.fieldNames())
-            funnel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-                f"{out_dir}/funnel"
-            )
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        steps = KeyedLayer(batch.sparkSession, f"{out_dir}/flags", ["dt", "user_id"], USER_DAY_FLAGS)
+        steps.upsert(batch, batch_id)
+        funnel = funnel_from_counts(steps.touched_days(batch, batch_id))
+        daily_funnel(batch.sparkSession, out_dir).upsert(funnel, batch_id)
 
     return _upsert_stream(flags, checkpoint, on_batch, available_now)
 
@@ -231,24 +270,20 @@ def pv_uv_stream(
 ) -> StreamingQuery:
     """Keep daily page views and unique viewers current: per micro-batch,
     upsert the changed per user-day view counts, then recompute the touched
-    days.  Layers: ``out_dir/views`` and ``out_dir/pv_uv``."""
+    days.  Layers: ``out_dir/views`` and ``out_dir/pv_uv``,
+    which :func:`daily_page_views` reads."""
     clean = clean_layer(raw_stream(spark, landing_dir, max_files))
     views = clean.where(F.col("event_type") == "view").groupBy("dt", "user_id").agg(
         F.count(F.lit(1)).alias("views")
     )
-    views_schema = USER_DAY_VIEWS
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        per_user = upsert_days(batch, f"{out_dir}/views", ["dt", "user_id"], views_schema)
-        if per_user is not None:
-            daily = per_user.groupBy("dt").agg(
-                F.sum("views").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv")
-            )
-            daily = daily.select("dt", "pv", "uv", ratio_half_up("pv", "uv", 2).alias("pv_per_uv"))
-            daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-                f"{out_dir}/pv_uv"
-            )
-
-    return _upsert_stream(views, checkpoint, on_batch, available_now)
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        per_user = KeyedLayer(batch.sparkSession, f"{out_dir}/views", ["dt", "user_id"], USER_DAY_VIEWS)
+        per_user.upsert(batch, batch_id)
+        daily = per_user.touched_days(batch, batch_id).groupBy("dt").agg(
+            F.sum("views").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv")
+        )
+        daily = daily.select("dt", "pv", "uv", ratio_half_up("pv", "uv", 2).alias("pv_per_uv"))
+        daily_page_views(batch.sparkSession, out_dir).upsert(daily, batch_id)
 
+    return _upsert_stream(views, checkpoint, on_batch, available_now)
