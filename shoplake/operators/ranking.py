@@ -28,6 +28,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.warehouse.catalog import new_run_folder
+
 
 def magnitude_band(value: Column, per_octave: int = 16) -> Column:
     """A monotone non-decreasing integer band of a number: ``per_octave``
@@ -37,11 +39,6 @@ def magnitude_band(value: Column, per_octave: int = 16) -> Column:
     return F.when(value >= 0, b).otherwise(-b - F.lit(1))
 
 
-def day_band(value: Column) -> Column:
-    """Band of a timestamp: its calendar day."""
-    return value.cast("date")
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     right_renamed = right.select(
         *[F.col(k).alias(f"__r_{k}") for k in keys],
@@ -62,22 +59,20 @@ def rank_by_count(
     descending: bool = True,
     band: Callable[[Column], Column] = magnitude_band,
     rank_col: str = "rank",
-    weight: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows in the same partition whose
     ``value`` comes strictly before (larger when ``descending``).
 
     Equal values share a rank and the next rank leaves a gap, exactly as
     ``rank()``; NULL values come last.  ``band`` must be non-decreasing in
-    ``value``.  With ``weight``, each row counts as that many rows.
+    ``value``.
     """
     parts = list(partition_by)
 
     def order(c: Column) -> Column:
         return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
-    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    counts = df.groupBy(*parts, value).agg(n.alias("_n")).withColumn("_band", band(F.col(value)))
+    counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", band(F.col(value)))
     band_totals = counts.groupBy(*parts, "_band").agg(F.sum("_n").alias("_band_n"))
     before_band = Window.partitionBy(*parts).orderBy(order(F.col("_band"))).rowsBetween(
         Window.unboundedPreceding, -1
@@ -112,74 +107,44 @@ def top_n(
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= F.lit(n))
 
 
-def hash_band(value: Column, bits: int = 16) -> Column:
-    """Band of a ``(hash, ...)`` struct: the top ``bits`` bits of its signed
-    hash (an arithmetic shift, so the band follows the struct's order)."""
-    return F.shiftright(value.getField("_h"), 64 - bits)
-
-
 def sequence_within(
     df: DataFrame,
     partition_by: Sequence[str],
     order_col: str,
     tie_breakers: Sequence[str],
     seq_col: str = "seq",
-    chunk_rows: int = 100_000,
-    window_rows: int = 100_000,
 ) -> DataFrame:
     """Number rows 1..k within each partition in ``order_col`` order (NULLs
-    last).  Rows with equal ``order_col`` are ordered by ``tie_breakers`` and
-    then the remaining columns, except in a group of more than
-    ``window_rows`` distinct rows, where they are ordered by a hash of the row.
-
-    No group is ever sorted in one task:
-
-    * identical rows are first collapsed to one row with a copy count (a
-      map-side aggregation), so a flood of copies costs one row;
-    * the position of each ``order_col`` value within its partition comes from
-      :func:`rank_by_count`, weighted by copies and banded by day, so a user
-      with millions of events is split by day and by timestamp;
-    * distinct rows sharing one timestamp are ordered by a window; a group too
-      large for one task is ranked by :func:`rank_by_count` banded by hash;
-    * copies are then re-emitted with consecutive numbers, in chunks of at
-      most ``chunk_rows`` spread over tasks, so a huge copy group is
-      generated in parallel.
+    last), then by ``tie_breakers``; identical rows get numbers of their own.
+
+    All rows are range-sorted once over as many tasks as needed and stored, so
+    neither a busy partition nor a flood of identical rows ends up in one task.
+    A row's number is its place in its range, less where its partition starts
+    there, plus the partition's rows in earlier ranges.  The rows must come in a
+    repeatable order, as a scan of stored files gives them.
     """
-    parts = list(partition_by)
-    rest = [c for c in df.columns if c not in parts and c != order_col and c not in tie_breakers]
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_value = distinct.groupBy(*parts, order_col).agg(
-        F.sum("_copies").alias("_w"), F.count(F.lit(1)).alias("_distinct")
-    )
-    value_pos = rank_by_count(
-        per_value, order_col, parts, descending=False, band=day_band, rank_col="_first_pos", weight="_w"
-    ).drop("_w")
-    placed = _null_safe_join(distinct, value_pos, [*parts, order_col])
-
-    within = Window.partitionBy(*parts, order_col).orderBy(
-        *[F.col(c).asc_nulls_last() for c in [*tie_breakers, *rest]]
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    usual = placed.where(F.col("_distinct") <= window_rows).withColumn(
-        "_start", F.col("_first_pos") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
-    )
-    keyed = placed.where(F.col("_distinct") > window_rows).withColumn(
-        "_key", F.struct(F.xxhash64(*[F.col(c) for c in [*tie_breakers, *rest]]).alias("_h"), *[*tie_breakers, *rest])
-    )
-    crowded = rank_by_count(
-        keyed, "_key", [*parts, order_col], descending=False, band=hash_band, rank_col="_r", weight="_copies"
-    ).withColumn("_start", F.col("_first_pos") + F.col("_r") - 1)
-    cols = [*df.columns, "_copies", "_start"]
-    placed = usual.select(cols).unionByName(crowded.select(cols))
-
-    small = placed.where(F.col("_copies") <= chunk_rows).select(
-        *df.columns, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)).alias(seq_col)
-    )
-    chunks = (
-        placed.where(F.col("_copies") > chunk_rows)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk_rows))))
-        .repartition(*parts, order_col, "_chunk")
+    spark, parts = df.sparkSession, list(partition_by)
+    order = [
+        *[F.col(c).asc() for c in parts],
+        F.col(order_col).asc_nulls_last(),
+        *[F.col(c).asc() for c in tie_breakers],
+        # Lets a range end between identical rows.
+        F.col("_copy").asc(),
+    ]
+    copies = df.withColumn("_copy", F.monotonically_increasing_id())
+    placed = copies.repartitionByRange(*order).sortWithinPartitions(*order).drop("_copy")
+    placed = placed.withColumn("_place", F.monotonically_increasing_id())
+    path = new_run_folder(spark, "sequence")
+    placed.write.parquet(path)
+    # The upper bits of a place are the number of its range.
+    stored = spark.read.schema(placed.schema).parquet(path).withColumn("_range", F.shiftright("_place", 33))
+
+    earlier = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        stored.groupBy(*parts, "_range")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
     )
-    chunk_start = F.col("_start") + F.col("_chunk") * chunk_rows
-    chunk_end = F.least(chunk_start + chunk_rows, F.col("_start") + F.col("_copies")) - 1
-    large = chunks.select(*df.columns, F.explode(F.sequence(chunk_start, chunk_end)).alias(seq_col))
-    return small.unionByName(large).withColumn(seq_col, F.col(seq_col).cast("long"))
+    seq = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    return _null_safe_join(stored, starts, [*parts, "_range"]).select(*df.columns, seq.alias(seq_col))

@@ -387,7 +387,16 @@ def test_final_sort_is_stable_under_partitioning(spark, partitions):
     assert [r.user_id for r in ordering.by_spending_rank(ranks).collect()] == [100001 + i for i in range(5)]
 
 
-def test_sequence_survives_a_flood_of_identical_rows(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Small shuffles keep all their partitions, as large ones do."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.unset(key)
+
+
+def test_sequence_survives_a_flood_of_identical_rows(spark, many_ranges):
     import datetime as _dt
     from collections import Counter
 
@@ -397,7 +406,7 @@ def test_sequence_survives_a_flood_of_identical_rows(spark):
     rows = [(1, t0 + _dt.timedelta(seconds=i % 7), "view", i % 3) for i in range(50)]
     rows += [(1, None, "cart", 5)] * 4 + [(1, t0, "view", 0)] * 2500 + [(2, t0, "view", 1)] * 3
     df = spark.createDataFrame(rows, "user_id bigint, event_ts timestamp_ntz, event_type string, product_id bigint")
-    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"], chunk_rows=1000).collect()
+    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"]).collect()
     assert Counter(tuple(r[:4]) for r in out) == Counter(rows)
     for user in (1, 2):
         mine = sorted((r.seq, r.event_ts) for r in out if r.user_id == user)
@@ -407,7 +416,7 @@ def test_sequence_survives_a_flood_of_identical_rows(spark):
         assert known == sorted(known) and times[: len(known)] == known
 
 
-def test_sequence_splits_a_crowded_second(spark):
+def test_sequence_splits_a_crowded_second(spark, many_ranges):
     import datetime as _dt
 
     from shoplake.operators.ranking import sequence_within
@@ -416,7 +425,7 @@ def test_sequence_splits_a_crowded_second(spark):
     rows = [(1, t0, "view", i % 40) for i in range(120)] + [(1, t0 + _dt.timedelta(seconds=1), "cart", 1)]
     rows += [(1, None, "view", 3)] * 2 + [(1, t0 - _dt.timedelta(seconds=1), "view", 9)]
     df = spark.createDataFrame(rows, "user_id bigint, event_ts timestamp_ntz, event_type string, product_id bigint")
-    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"], chunk_rows=7, window_rows=5).collect()
+    out = sequence_within(df, ["user_id"], "event_ts", ["event_type"]).collect()
     mine = sorted((r.seq, r.event_ts) for r in out)
     assert [s for s, _ in mine] == list(range(1, len(rows) + 1))
     times = [t for _, t in mine]
