@@ -109,7 +109,7 @@ def file_redeliveries(lines: DataFrame) -> DataFrame:
     groups are small, so finding the first name per group is cheap.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
-    h2 = F.hash(F.col("line"), F.col("line_no")).cast("long") * F.lit(2654435761) + F.length("line")
+    h2 = F.xxhash64(F.col("line"), F.col("line_no"))
     prints = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(h1.cast("decimal(38,0)")).alias("_h1"),

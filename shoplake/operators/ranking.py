@@ -115,7 +115,13 @@ def sequence_within(
     seq_col: str = "seq",
 ) -> DataFrame:
     """Number rows 1..k within each partition in ``order_col`` order (NULLs
-    last), then by ``tie_breakers``; identical rows get numbers of their own.
+    last), then by ``tie_breakers``; identical rows get numbers of their own."""
+    order = [F.col(order_col).asc_nulls_last(), *[F.col(c).asc() for c in tie_breakers]]
+    return number_rows(df, partition_by, order, seq_col)
+
+
+def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], seq_col: str) -> DataFrame:
+    """Number rows 1..k within each partition (or over all rows) in a given order.
 
     All rows are range-sorted once over as many tasks as needed and stored, so
     neither a busy partition nor a flood of identical rows ends up in one task.
@@ -124,13 +130,8 @@ def sequence_within(
     repeatable order, as a scan of stored files gives them.
     """
     spark, parts = df.sparkSession, list(partition_by)
-    order = [
-        *[F.col(c).asc() for c in parts],
-        F.col(order_col).asc_nulls_last(),
-        *[F.col(c).asc() for c in tie_breakers],
-        # Lets a range end between identical rows.
-        F.col("_copy").asc(),
-    ]
+    # The last key lets a range end between identical rows.
+    order = [*[F.col(c).asc() for c in parts], *order_by, F.col("_copy").asc()]
     copies = df.withColumn("_copy", F.monotonically_increasing_id())
     placed = copies.repartitionByRange(*order).sortWithinPartitions(*order).drop("_copy")
     placed = placed.withColumn("_place", F.monotonically_increasing_id())

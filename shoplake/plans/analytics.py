@@ -69,6 +69,11 @@ def user_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_lifetime_summary(clean_rows(spark, data_dir))
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the distinct users of that day, of the last 7 and of the last 30 days."""
+    return users.rolling_active_users(clean_rows(spark, data_dir))
+
+
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who bought on at least two different days, with their buying days, purchases and spend."""
     return users.repeat_buyers(clean_rows(spark, data_dir))
@@ -274,6 +279,20 @@ HIGH_VOLUME_USERS_SQL = with_layers(
     "SELECT user_id, dt, view_cnt, cart_cnt, purchase_cnt FROM user_day WHERE view_cnt > 200"
 )
 
+ROLLING_ACTIVE_USERS_SQL = with_layers(
+    """
+, active AS (
+    SELECT DISTINCT user_id, dt, TRY_CAST(dt AS DATE) AS day FROM clean
+    WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(dt AS DATE) IS NOT NULL
+)
+SELECT t.dt, count(DISTINCT a.user_id) FILTER (WHERE a.day = t.day) AS users_1d,
+       count(DISTINCT a.user_id) FILTER (WHERE a.day > t.day - 7) AS users_7d,
+       count(DISTINCT a.user_id) AS users_30d
+FROM (SELECT DISTINCT dt, day FROM active) t JOIN active a ON a.day > t.day - 30 AND a.day <= t.day
+GROUP BY t.dt
+"""
+)
+
 USER_LIFETIME_SUMMARY_SQL = with_layers(
     f"""
 SELECT user_id, count(DISTINCT dt) AS active_days, count(*) AS events,

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import events_with_user_day_on_buckets
-from shoplake.operators.layers import user_day_layer
+from shoplake.operators.layers import clean_layer, user_day_layer
+from shoplake.operators.quality import file_redeliveries
 from shoplake.plans.layers import clean_rows, open_warehouse
 from shoplake.plans.sql import ratio_sql, with_layers
 from shoplake.schemas import CLEAN, USER_DAY
@@ -30,6 +31,7 @@ from shoplake.warehouse.catalog import (
 from shoplake.warehouse.load import (
     LoadInterrupted,
     append_raw,
+    erase_users,
     full_refresh,
     layer_day_counts,
     load_batch,
@@ -114,12 +116,42 @@ def downstream_day_refresh(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 def user_day_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the batch's user-day totals into the stored user-day layer by key."""
-    wh = _with_prior(spark, data_dir, warehouse)
-    batch = user_day_layer(clean_rows(spark, data_dir))
-    upsert_user_days(wh, batch)
+    wh = open_warehouse(spark, warehouse)
+    wh.create_tables()
+    wh.replace(USER_DAY_TABLE, user_day_layer(clean_layer(tables.prior_events(spark, data_dir))))
+    upsert_user_days(wh, user_day_layer(clean_rows(spark, data_dir)))
+    return wh.table(USER_DAY_TABLE)
+
+
+def load_without_redeliveries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the landing area with files that repeat another one counted once.
+
+    Skipped files are listed in the table ``skipped_redeliveries`` with the file
+    that they repeat.  Returns the user-day layer.
+    """
+    wh = open_warehouse(spark, warehouse)
+    lines = tables.landing_lines(spark, data_dir)
+    skipped = f"`{wh.database}`.`skipped_redeliveries`"
+    repeats = file_redeliveries(lines).where("file_name != first_copy")
+    repeats.write.format("parquet").mode("overwrite").saveAsTable(skipped)
+    once = lines.join(spark.table(skipped).select("file_name"), "file_name", "left_anti")
+    load_batch(wh, staging_records(once))
     return wh.table(USER_DAY_TABLE)
 
 
+def user_erasure(
+    spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Erase users from every stored layer and return the funnel that remains.
+    Without ``user_ids``, the user with the most rows goes, as a crawler would."""
+    wh = _with_prior(spark, data_dir, warehouse)
+    if user_ids is None:
+        rows = wh.table(RAW_TABLE).groupBy("user_id").count()
+        user_ids = [r.user_id for r in rows.orderBy(F.desc("count"), "user_id").limit(1).collect()]
+    erase_users(wh, user_ids)
+    return wh.table(FUNNEL_TABLE)
+
+
 def external_raw_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw layer as day folders, declare a table over them, discover
     the partitions, and count rows per day."""
@@ -260,3 +292,19 @@ SELECT * FROM (VALUES ('ods_events_staging', 0), ('ods_events_raw', 0), ('dwd_ev
 
 CLEAN_DAY_SQL = with_layers("SELECT * FROM clean WHERE dt = '2025-10-01'")
 
+USER_ERASURE_SQL = with_layers(
+    f"""
+SELECT view_users, cart_users, purchase_users,
+       {ratio_sql('cart_users', 'view_users', 4)} AS view_to_cart_rate,
+       {ratio_sql('purchase_users', 'cart_users', 4)} AS cart_to_purchase_rate, dt
+FROM (
+    SELECT dt, count(*) FILTER (WHERE view_cnt > 0) AS view_users, count(*) FILTER (WHERE cart_cnt > 0) AS cart_users,
+           count(*) FILTER (WHERE purchase_cnt > 0) AS purchase_users
+    FROM user_day GROUP BY dt
+) f
+""",
+    staged="""staged AS (
+    SELECT * EXCLUDE (dt) FROM prior_events
+    WHERE user_id <> (SELECT user_id FROM prior_events GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+)""",
+)

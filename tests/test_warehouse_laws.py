@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.layers import clean_layer, raw_layer, user_day_layer
@@ -12,7 +13,7 @@ from shoplake.plans import warehouse as jobs
 from shoplake.sources import tables
 from shoplake.sources.landing import staging_records
 from shoplake.warehouse.catalog import FUNNEL_TABLE, RAW_TABLE, USER_DAY_TABLE, Warehouse, new_run_folder
-from shoplake.warehouse.load import LoadInterrupted, append_raw, load_batch, upsert_user_days
+from shoplake.warehouse.load import LoadInterrupted, append_raw, erase_users, load_batch, upsert_user_days
 
 
 def _rows(df):
@@ -46,6 +47,34 @@ def test_upsert_is_idempotent_and_keeps_other_users(spark, sf0001):
     assert prior_keys.subtract(wh.table(USER_DAY_TABLE).select("user_id", "dt")).count() == 0
 
 
+def test_upsert_finishes_after_a_stop_in_the_middle_of_its_write(spark, sf0001, monkeypatch):
+    wh = Warehouse(spark, new_run_folder(spark, "upsert-stop"))
+    once = _rows(jobs.user_day_upsert(spark, sf0001, warehouse=wh))
+    batch = user_day_layer(clean_layer(raw_layer(tables.shop_events(spark, sf0001))))
+
+    def stop(self, table, df):
+        self.clear_days(table, [r.dt for r in df.select("dt").distinct().collect()])
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace", stop)
+        with pytest.raises(RuntimeError):
+            upsert_user_days(wh, batch)
+    assert _rows(wh.table(USER_DAY_TABLE)) != once
+    upsert_user_days(wh, batch)
+    assert _rows(wh.table(USER_DAY_TABLE)) == once
+
+
+def test_erasing_again_changes_nothing(spark, sf0001):
+    wh = Warehouse(spark, new_run_folder(spark, "erase"))
+    jobs.user_erasure(spark, sf0001, warehouse=wh)
+    user = wh.table(RAW_TABLE).head().user_id
+    assert erase_users(wh, [user])
+    once = _rows(wh.table("ads_funnel_daily"))
+    assert erase_users(wh, [user]) == []
+    assert _rows(wh.table("ads_funnel_daily")) == once
+
+
 def test_resume_after_each_step_equals_full_load(spark, sf0001):
     batch = staging_records(tables.landing_lines(spark, sf0001))
     full = _rows(load_batch(Warehouse(spark, new_run_folder(spark, "full")), batch))
@@ -159,8 +188,6 @@ def test_checks_read_from_a_loaded_warehouse_equal_checks_from_the_log(spark, sf
 
 
 def test_failing_checks_raise_when_asked(spark, sf0001):
-    import pytest
-
     from shoplake.plans import quality
 
     results = quality.warehouse_checks(spark, sf0001)
