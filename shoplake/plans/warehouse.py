@@ -16,7 +16,7 @@ from shoplake.operators.joins import events_with_user_day_on_buckets
 from shoplake.operators.layers import clean_layer, user_day_layer
 from shoplake.operators.quality import file_redeliveries
 from shoplake.plans.layers import clean_rows, open_warehouse
-from shoplake.plans.sql import ratio_sql, with_layers
+from shoplake.plans.sql import STAGED_FROM_SHOP_EVENTS, ratio_sql, with_layers
 from shoplake.schemas import CLEAN, USER_DAY
 from shoplake.sources import tables
 from shoplake.sources.landing import staging_records
@@ -294,17 +294,19 @@ CLEAN_DAY_SQL = with_layers("SELECT * FROM clean WHERE dt = '2025-10-01'")
 
 USER_ERASURE_SQL = with_layers(
     f"""
+, {PRIOR_CTES.strip().replace("prior_events", "remaining")}
 SELECT view_users, cart_users, purchase_users,
        {ratio_sql('cart_users', 'view_users', 4)} AS view_to_cart_rate,
        {ratio_sql('purchase_users', 'cart_users', 4)} AS cart_to_purchase_rate, dt
 FROM (
     SELECT dt, count(*) FILTER (WHERE view_cnt > 0) AS view_users, count(*) FILTER (WHERE cart_cnt > 0) AS cart_users,
            count(*) FILTER (WHERE purchase_cnt > 0) AS purchase_users
-    FROM user_day GROUP BY dt
+    FROM prior_user_day GROUP BY dt
 ) f
 """,
-    staged="""staged AS (
-    SELECT * EXCLUDE (dt) FROM prior_events
+    staged=f"""remaining AS (
+    SELECT * FROM prior_events
     WHERE user_id <> (SELECT user_id FROM prior_events GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
-)""",
+),
+{STAGED_FROM_SHOP_EVENTS}""",
 )
