@@ -24,13 +24,15 @@ from pyspark.sql import types as T
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Has an id of its own wherever it stands in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 DOCUMENT_END = 0
 
 
 @lru_cache(maxsize=1)
 def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class OpenSequences:
@@ -105,13 +107,13 @@ def pack_documents(
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode_ordinary
+        encode = encoding(vocabulary.value).encode
         bins = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = np.array([*encode(text.as_py() or ""), DOCUMENT_END], "<u4")
+                tokens = np.array([*encode(text.as_py() or "", allowed_special="all"), DOCUMENT_END], "<u4")
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                 if len(tokens) <= capacity:
                     cuts = [0, len(tokens)]

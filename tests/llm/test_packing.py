@@ -29,6 +29,17 @@ def test_pieces_hold_all_tokens_without_gaps(spark, sf001):
     assert packed.sequence_id.nunique() <= 1.15 * packed.length.sum() / 2048
 
 
+def test_the_special_token_in_a_text_has_its_own_id(spark):
+    # Made-up texts.
+    texts = ["One.  <|endoftext|>  two", "<|endoftext|><|endoftext|>\n", "<|ENDOFTEXT|> <|endoftext"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = pack_documents(documents(spark, [*enumerate(texts)]), with_ids=True).collect()
+    assert {r.doc_id: r.ids for r in packed} == {
+        i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)
+    }
+    assert sum(r.ids.count(50256) for r in packed) == 3
+
+
 def test_the_fullest_sequence_closes_first():
     bins = OpenSequences(10, 2)
     assert [bins.place(n) for n in (7, 6, 4, 8, 2)] == [(0, 0), (1, 0), (1, 6), (2, 0), (2, 8)]
