@@ -1,66 +1,74 @@
 """Licences named or quoted in texts, by sentence rules.
 
-A text is cut into sentences, each is normalised and looked up among known
-licence sentences, and the sequence of identifiers found is matched against
-ordered rules, the most demanding first.  Everything runs as DataFrame
-expressions in one pass, without a shuffle.
+A text is normalised and searched for known licence sentences and for phrases
+that put something under a named licence.  The sequence of identifiers found is
+matched against ordered rules, the most demanding first.  Everything runs as
+DataFrame expressions in one pass, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Only texts with one of these words can hold a licence sentence.
-HINT = r"(?i)licen[sc]e|spdx|permission|redistribut|warrant|copyright|public domain"
-
-# How licences are named in a sentence such as "Released under the MIT License".
+HINT = r"(?i)\bunder\b|licen[sc]e|permission|redistribut|warrant|copyright|unencumbered"
+
+_VERSION = r"[ -]?(?:version |v\.? ?)?"
+_LATER = r"(?:\+|[ -]or[ -](?:at your option )?(?:any )?later(?: versions?)?)"
+
+
+def _gnu_names(short: str, words: str, versions: list[str]) -> dict[str, str]:
+    plain = rf"(?:gnu )?(?:{short.lower()}|{words} license(?: {short.lower()})?)"
+    names = {}
+    for version in versions:
+        number = re.escape(version).replace(r"\.0", r"(?:\.0)?")
+        full = rf"{plain}(?: as published by the free software foundation)?(?: either)?{_VERSION}{number}(?: of the license)?"
+        names[f"{short}-{version}-or-later"] = full + _LATER
+        names[f"{short}-{version}"] = rf"{full}(?:[ -]only)?"
+    return names | {short: plain}
+
+
+def _creative_commons_names() -> dict[str, str]:
+    words = {
+        "by": "attribution",
+        "nc": "non-?commercial",
+        "sa": "share[ -]?alike",
+        "nd": "no[ -]?deriv(?:ative)?s?(?: works)?",
+    }
+    names = {}
+    for kind in ("by-nc-sa", "by-nc-nd", "by-nc", "by-sa", "by-nd", "by"):
+        parts = kind.split("-")
+        plain = rf"(?:cc[ -]{'[ -]'.join(parts)}|creative commons {'[ -]'.join(words[x] for x in parts)})(?: license)?"
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            names[f"CC-{kind.upper()}-{version}"] = rf"{plain}{_VERSION}{re.escape(version)}(?: international| unported)?"
+        names[f"CC-{kind.upper()}"] = plain
+    return names
+
+
+# How licences are named in a sentence such as "Released under the MIT License";
+# "license" may follow each.  Names that are the beginning of others come later.
 NAMES = {
-    "mit license": "MIT",
-    "mit": "MIT",
-    "isc license": "ISC",
-    "isc": "ISC",
-    "bsd license": "BSD",
-    "bsd 2-clause license": "BSD-2-Clause",
-    "bsd-2-clause": "BSD-2-Clause",
-    "bsd 3-clause license": "BSD-3-Clause",
-    "bsd-3-clause": "BSD-3-Clause",
-    "apache license version 2.0": "Apache-2.0",
-    "apache license 2.0": "Apache-2.0",
-    "apache 2.0 license": "Apache-2.0",
-    "apache-2.0": "Apache-2.0",
-    "gnu general public license version 2": "GPL-2.0",
-    "gnu general public license v2.0": "GPL-2.0",
-    "gpl-2.0": "GPL-2.0",
-    "gpl-2.0-only": "GPL-2.0",
-    "gpl-2.0-or-later": "GPL-2.0-or-later",
-    "gnu general public license version 3": "GPL-3.0",
-    "gnu general public license v3.0": "GPL-3.0",
-    "gpl-3.0": "GPL-3.0",
-    "gpl-3.0-only": "GPL-3.0",
-    "gpl-3.0-or-later": "GPL-3.0-or-later",
-    "gnu lesser general public license version 2.1": "LGPL-2.1",
-    "gnu lesser general public license version 3": "LGPL-3.0",
-    "gnu affero general public license version 3": "AGPL-3.0",
-    "mozilla public license version 2.0": "MPL-2.0",
-    "mpl-2.0": "MPL-2.0",
-    "cc0 1.0": "CC0-1.0",
-    "cc0-1.0": "CC0-1.0",
-    **{
-        form.format(part=part, words=words): f"CC-{part.upper()}-4.0"
-        for part, words in {
-            "by": "attribution",
-            "by-sa": "attribution-sharealike",
-            "by-nc": "attribution-noncommercial",
-            "by-nd": "attribution-noderivatives",
-            "by-nc-sa": "attribution-noncommercial-sharealike",
-            "by-nc-nd": "attribution-noncommercial-noderivatives",
-        }.items()
-        for form in ("cc {part} 4.0", "cc-{part}-4.0", "creative commons {words} 4.0 international license")
-    },
+    "MIT": "mit|expat",
+    "ISC": "isc",
+    "BSD-2-Clause": r"bsd(?: license)?[ -](?:2|two)[ -]clause|(?:2|two)[ -]clause bsd|(?:simplified|free) ?bsd",
+    "BSD-3-Clause": r"bsd(?: license)?[ -](?:3|three)[ -]clause|(?:3|three)[ -]clause bsd|(?:new|revised|modified) bsd",
+    "BSD": "bsd",
+    "Apache-2.0": rf"apache(?: software)?(?: license)?{_VERSION}2(?:\.0)?",
+    "Apache": "apache(?: software)?(?= license)",
+    **_gnu_names("AGPL", "affero general public", ["3.0"]),
+    **_gnu_names("LGPL", "(?:lesser|library) general public", ["2.0", "2.1", "3.0"]),
+    **_gnu_names("GPL", "general public", ["2.0", "3.0"]),
+    "MPL-2.0": rf"(?:mpl|mozilla public license){_VERSION}2(?:\.0)?",
+    "CC0-1.0": rf"(?:cc0|creative commons (?:cc0|zero))(?:{_VERSION}1\.0)?(?: universal)?",
+    "Unlicense": "unlicense",
+    **_creative_commons_names(),
 }
+NAMES = {name: rf"(?:{form})(?: public)?(?: license)?".replace("license", "licen[sc]e") for name, form in NAMES.items()}
 
-# Beginnings of the sentences of common licence texts and notices.
+# Beginnings of the sentences of common licence texts and notices, normalised.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies": "mit-notice",
@@ -91,37 +99,45 @@ RULES = [
     ("gpl3-terms", "GPL-3.0-or-later"),
     ("mpl-terms", "MPL-2.0"),
     ("unlicense-terms", "Unlicense"),
-    *[(f"name:{name}", name) for name in dict.fromkeys(NAMES.values())],
+    *[(f"name:{name}", name) for name in NAMES],
 ]
 
-GRANT = (
-    r"^(?:spdx-license-identifier|(?:[a-z]+ ){0,4}(?:licensed|released|distributed|available|published) under"
-    r"(?: the)?(?: terms of)?(?: the)?) "
+_NAME = rf"(?<![a-z0-9.+-])(?:{'|'.join(NAMES.values())})(?![a-z0-9+]|[.-]+[a-z0-9])"
+_FILLERS = (
+    r"(?:(?:the|an?|and|or|either|both|of|at your option|terms|conditions|following|permissive|free|open[ -]source) )*+"
 )
+_GIVEN = r"(?:licen[sc]ed|released|distributed|redistributed|available|published|provided|offered|shared)"
+# What puts something under a licence.  Without such a verb, a short name that could mean something else does not count
+# in the middle of a sentence.
+_GRANT = (
+    rf"(?:(?:spdx-license-identifier|license-is|(?<!\b(?:not|never|longer) ){_GIVEN} under) {_FILLERS}"
+    rf"|(?<!{_GIVEN} )under {_FILLERS}(?!(?:mit|isc|bsd) (?!licen[sc]e|and |or |[0-9]|two|three)))"
+)
+_FOUND = rf"\b(?:{'|'.join(map(re.escape, SENTENCES))}|{_GRANT}{_NAME}(?: {_FILLERS}{_NAME})*+)".replace(r"\ ", " ")
 
 
-def sentence_id(sentence: Column) -> Column:
-    """The identifier of a known licence sentence, or null."""
-    words = F.btrim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.+-]+", F.lit(" ")), F.lit(" .-"))
-    names = F.create_map(*[F.lit(x) for pair in NAMES.items() for x in pair])
-    named = F.when(words.rlike(GRANT), F.try_element_at(names, F.regexp_replace(words, GRANT, "")))
-    known = [F.when(words.startswith(start), F.lit(name)) for start, name in SENTENCES.items()]
-    return F.coalesce(F.concat(F.lit("name:"), named), *known)
+def normalised(text: Column) -> Column:
+    """Small letters, digits and the marks within words, with single spaces."""
+    labelled = F.regexp_replace(F.lower(text), r"\blicen[sc]e[*_]*\s*:", F.lit(" license-is "))
+    return F.regexp_replace(labelled, r"[^a-z0-9.+-]++(?:[.+-]++[^a-z0-9.+-]++)*+", F.lit(" "))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order.
 
-    A sentence may run over several lines; if it is not known as a whole, its
-    lines are looked up one by one.
+    They may stand anywhere and run over several lines.  One that names several
+    licences gives an identifier for each.
     """
-    sentences = F.split(text, r"(?<=[.;!?])\s+|:\s*\n|\n\s*\n")
+    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
+
+    def named(name: Column) -> Column:
+        return F.coalesce(*[F.when(name.rlike(f"^(?:{form})$"), F.lit(f"name:{x}")) for x, form in NAMES.items()])
 
-    def of(sentence: Column) -> Column:
-        whole = sentence_id(sentence)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(sentence, r"\n"), sentence_id))
+    def of(found: Column) -> Column:
+        names = F.array_distinct(F.transform(F.regexp_extract_all(found, F.lit(_NAME), F.lit(0)), named))
+        return F.when(F.map_contains_key(known, found), F.array(F.try_element_at(known, found))).otherwise(names)
 
-    return F.filter(F.flatten(F.transform(sentences, of)), lambda x: x.isNotNull())
+    return F.flatten(F.transform(F.regexp_extract_all(normalised(text), F.lit(_FOUND), F.lit(0)), of))
 
 
 def licences(docs: DataFrame) -> DataFrame:
