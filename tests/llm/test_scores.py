@@ -37,3 +37,22 @@ def test_lexicon_folds_look_alikes_and_learns_exceptions():
     lexicon = build_lexicon(toxic + clean, [True] * len(toxic) + [False] * len(clean))
     assert lexicon["grumbol"] > 0
     assert lexicon["royal grumbol"] == -lexicon["grumbol"]
+
+
+@pytest.mark.parametrize(
+    ("toxic", "clean", "entry"),
+    [
+        ("you {} zog {}", "fine {} zogger day {}", "zog "),
+        ("今日は{}悪呆{}と思う", "今日は{}呆{}悪と思う", "悪 呆 "),
+    ],
+)
+def test_short_words_and_text_without_spaces(spark, toxic, clean, entry):
+    # Made-up texts: "zog" and "悪呆" are insults, their parts and longer words are not.
+    around = [(a, b) for a in "山川空海花鳥風月星雪" for b in "東西南北上下左右前後"]
+    rows = [(toxic.format(*x), 1) for x in around[::4]] + [(clean.format(*x), 0) for x in around * 2]
+    lexicon = build_lexicon([folded(text) for text, _ in rows], [label == 1 for _, label in rows])
+    assert lexicon[entry] > 0
+    model = train_toxicity_model(spark.createDataFrame(rows, "text string, label int"))
+    docs = documents(spark, [(1, toxic.format("雨", "雲")), (2, clean.format("雨", "雲"))])
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert scores[1] > 0.7 > 0.3 > scores[2]
