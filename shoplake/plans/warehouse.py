@@ -8,21 +8,24 @@ stored, read back from storage.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import events_with_user_day_on_buckets
 from shoplake.operators.layers import clean_layer, user_day_layer
+from shoplake.operators.parity import count_copies, parity_by_day
 from shoplake.operators.quality import file_redeliveries
 from shoplake.plans.layers import clean_rows, open_warehouse
 from shoplake.plans.sql import STAGED_FROM_SHOP_EVENTS, ratio_sql, with_layers
-from shoplake.schemas import CLEAN, USER_DAY
+from shoplake.schemas import CLEAN, LAYER_TABLES, USER_DAY
 from shoplake.sources import tables
 from shoplake.sources.landing import staging_records
 from shoplake.warehouse import layouts
 from shoplake.warehouse.catalog import (
     FUNNEL_TABLE,
+    PARTITIONED,
     RAW_TABLE,
     USER_DAY_TABLE,
     Warehouse,
@@ -42,6 +45,9 @@ from shoplake.warehouse.load import (
 )
 
 
+SIDES = ("rows_before", "rows_loaded", "rows_restored", "differing")
+
+
 def warehouse_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Landing lines -> staging -> raw -> clean -> user-day -> funnel; returns
     the funnel layer read back.  Safe to run again with the same input."""
@@ -152,6 +158,35 @@ def user_erasure(
     return wh.table(FUNNEL_TABLE)
 
 
+def load_rollback(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a faulty batch into all layers, undo it, and report per day the raw
+    rows before, after the load and after the undo, and whether every layer holds
+    the same rows as before."""
+    wh = _with_prior(spark, data_dir, warehouse)
+    folder, before = new_run_folder(spark, "before-load"), {}
+    for table in PARTITIONED:
+        wh.table(table).write.parquet(f"{folder}/{table}")
+        before[table] = spark.read.schema(LAYER_TABLES[table]).parquet(f"{folder}/{table}")
+    with wh.named_load("faulty"):
+        refresh_downstream(wh, reload_days(wh, tables.shop_events(spark, data_dir)))
+    wh.table(RAW_TABLE).groupBy("dt").count().write.parquet(f"{folder}/loaded")
+    wh.undo("faulty")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("dt", *[(F.col("n") if c == name else F.lit(0)).cast("long").alias(c) for c in SIDES])
+
+    loaded = spark.read.schema("dt string, count long").parquet(f"{folder}/loaded").withColumnRenamed("count", "n")
+    parts = [side(loaded, "rows_loaded")]
+    for table in PARTITIONED:
+        days = parity_by_day(count_copies(before[table], wh.table(table)))
+        parts.append(side(days.withColumn("n", F.col("only_old") + F.col("only_new")), "differing"))
+        if table == RAW_TABLE:
+            parts.append(side(days.withColumn("n", F.col("old_rows")), "rows_before"))
+            parts.append(side(days.withColumn("n", F.col("new_rows")), "rows_restored"))
+    totals = reduce(DataFrame.unionByName, parts).groupBy("dt").agg(*[F.sum(c).alias(c) for c in SIDES])
+    return totals.select("dt", *SIDES[:3], (F.col("differing") == 0).alias("restored"))
+
+
 def external_raw_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw layer as day folders, declare a table over them, discover
     the partitions, and count rows per day."""
@@ -283,6 +318,15 @@ LEFT JOIN (SELECT dt, count(*) AS n FROM user_day GROUP BY dt) u USING (dt)
 """
 )
 
+LOAD_ROLLBACK_SQL = with_layers(
+    """
+SELECT dt, coalesce(p.n, 0) AS rows_before, coalesce(r.n, p.n) AS rows_loaded, coalesce(p.n, 0) AS rows_restored,
+       true AS restored
+FROM (SELECT nullif(dt, '') AS dt, count(*) AS n FROM prior_events GROUP BY 1) p
+FULL JOIN (SELECT nullif(dt, '') AS dt, count(*) AS n FROM raw GROUP BY 1) r USING (dt)
+"""
+)
+
 EXTERNAL_RAW_SCAN_SQL = "SELECT nullif(dt, '') AS dt, count(*) AS rows FROM prior_events GROUP BY 1"
 
 WAREHOUSE_RESET_SQL = """

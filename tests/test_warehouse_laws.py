@@ -47,24 +47,6 @@ def test_upsert_is_idempotent_and_keeps_other_users(spark, sf0001):
     assert prior_keys.subtract(wh.table(USER_DAY_TABLE).select("user_id", "dt")).count() == 0
 
 
-def test_upsert_finishes_after_a_stop_in_the_middle_of_its_write(spark, sf0001, monkeypatch):
-    wh = Warehouse(spark, new_run_folder(spark, "upsert-stop"))
-    once = _rows(jobs.user_day_upsert(spark, sf0001, warehouse=wh))
-    batch = user_day_layer(clean_layer(raw_layer(tables.shop_events(spark, sf0001))))
-
-    def stop(self, table, df):
-        self.clear_days(table, [r.dt for r in df.select("dt").distinct().collect()])
-        raise RuntimeError("stopped for the test")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "replace", stop)
-        with pytest.raises(RuntimeError):
-            upsert_user_days(wh, batch)
-    assert _rows(wh.table(USER_DAY_TABLE)) != once
-    upsert_user_days(wh, batch)
-    assert _rows(wh.table(USER_DAY_TABLE)) == once
-
-
 def test_erasing_again_changes_nothing(spark, sf0001):
     wh = Warehouse(spark, new_run_folder(spark, "erase"))
     jobs.user_erasure(spark, sf0001, warehouse=wh)
