@@ -8,7 +8,7 @@ if the user-day side, with exactly one row per key, is read from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import money_sum
@@ -40,14 +40,22 @@ def events_with_user_day(clean: DataFrame, user_day: DataFrame) -> DataFrame:
     )
 
 
+def session_for_buckets(spark: SparkSession) -> SparkSession:
+    """A session over the same catalog in which a join may use buckets that are
+    made from some of its keys only; the caller's session stays as it is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return session
+
+
 def events_with_user_day_on_buckets(clean: DataFrame, user_day: DataFrame) -> DataFrame:
     """:func:`events_with_user_day` for two tables bucketed on ``user_id``.
 
-    Spark co-partitions an equi-join only when the bucket columns equal the
-    join keys, so the join key here is ``user_id`` alone and the day is
-    matched by a residual condition.  Both bucketed scans then feed the
-    sort-merge join directly, with no exchange; the buffered side per user
-    holds at most one user-day row per day.
+    Both bucketed scans feed a join on user and day with no exchange, if the
+    tables come from a :func:`session_for_buckets`.
     """
     day = user_day.select(
         F.col("user_id").alias("_d_user"),
@@ -58,11 +66,7 @@ def events_with_user_day_on_buckets(clean: DataFrame, user_day: DataFrame) -> Da
         F.col("purchase_amt").alias("day_purchase_amt"),
     )
     events = clean.select(*KEYS, "event_ts", "event_type", "product_id", "price", "user_session")
-    cond = (
-        (events["user_id"] == day["_d_user"])
-        & (events["dt"] >= day["_d_dt"])
-        & (events["dt"] <= day["_d_dt"])
-    )
+    cond = (events["user_id"] == day["_d_user"]) & (events["dt"] == day["_d_dt"])
     return events.join(day, cond, "inner").select(
         "user_id",
         "dt",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import approx, joins, sales, sessions, users
 from shoplake.operators.layers import clean_layer, raw_layer, user_day_layer
-from shoplake.plans.layers import clean_rows, user_day_rows
+from shoplake.plans.layers import clean_rows, open_warehouse, user_day_rows
 from shoplake.plans.sql import money_sql, ratio_sql, with_layers
 from shoplake.sources import tables
 from shoplake.operators.users import DEFAULT_DAY
@@ -26,17 +26,14 @@ def spending_rank(
 ) -> DataFrame:
     """All users of ``day`` ranked by spend.
 
-    With a warehouse, only that day's partition of the stored user-day layer
-    is read.  Straight from the staging log, the day becomes a prefix filter
-    on the raw time (``dt`` is its first 10 characters), which Parquet
-    evaluates against row-group statistics, so other days are mostly skipped.
+    Only that day's partition of the stored user-day layer is read.  Without a
+    warehouse, the layer is first stored in a new one.
     """
-    if warehouse is not None:
-        return users.spending_rank(warehouse.days(USER_DAY_TABLE, [day]), day)
-    staging = tables.shop_events(spark, data_dir)
-    if len(day) == 10:
-        staging = staging.where(F.col("event_time").startswith(day))
-    return users.spending_rank(user_day_layer(clean_layer(raw_layer(staging))), day)
+    if warehouse is None:
+        warehouse = open_warehouse(spark)
+        warehouse.create_tables((USER_DAY_TABLE,))
+        warehouse.replace(USER_DAY_TABLE, user_day_rows(spark, data_dir))
+    return users.spending_rank(warehouse.days(USER_DAY_TABLE, [day]), day)
 
 
 def spending_rank_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import events_with_user_day_on_buckets
+from shoplake.operators.joins import events_with_user_day_on_buckets, session_for_buckets
 from shoplake.operators.layers import clean_layer, user_day_layer
 from shoplake.operators.parity import count_copies, parity_by_day
 from shoplake.operators.quality import file_redeliveries
@@ -223,6 +223,7 @@ def bucketed_user_join(spark: SparkSession, data_dir: str, buckets: int = layout
     layouts.create_database(spark, db, f"{root}/catalog")
     clean = clean_rows(spark, data_dir)
     layouts.write_bucketed_days(clean, db, "dwd_events_bucketed", f"{root}/dwd", buckets)
+    spark = session_for_buckets(spark)
     stored_clean = spark.table(f"{db}.dwd_events_bucketed")
     layouts.write_bucketed_days(user_day_layer(stored_clean), db, "dws_user_bucketed", f"{root}/dws", buckets)
     stored_user_day = spark.table(f"{db}.dws_user_bucketed").select(USER_DAY.fieldNames())

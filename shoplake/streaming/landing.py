@@ -1,10 +1,9 @@
 """Continuous ingest of landing files with Structured Streaming.
 
 Landing files are picked up by a file stream source as they arrive (oldest
-first, ``max_files`` per micro-batch).  Each file is read whole (files hold a
-few thousand records), split into numbered lines and put through the same
-tolerant parse and layer rules as the batch load, so malformed records are
-skipped without stopping the stream.
+first, ``max_files`` per micro-batch).  They are read line by line, a large file
+by several tasks, and put through the same tolerant parse and layer rules as the
+batch load, so malformed records are skipped without stopping the stream.
 
 Exactly-once across restarts comes from Spark itself:
 
@@ -33,22 +32,30 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions.columns import money_sum, ratio_half_up
 from shoplake.operators.layers import clean_layer, funnel_from_counts, raw_layer
 from shoplake.schemas import FUNNEL, PV_UV, USER_DAY, USER_DAY_FLAGS, USER_DAY_VIEWS
-from shoplake.sources.landing import file_lines, staging_records
+from shoplake.sources.landing import staging_records
 
 log = logging.getLogger(__name__)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 16) -> DataFrame:
-    """A stream of landing lines ``(file_name, line_no, line)``."""
-    files = (
+    """A stream of landing lines ``(file_name, line_no, line)``.
+
+    Lines are not numbered (``line_no`` is 0), because a task that reads the
+    middle of a file cannot know their places.  The header lines that files
+    begin with still drop out, since they hold no numbers.
+    """
+    return (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files)
         .load(landing_dir)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(0).cast("long").alias("line_no"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
     )
-    return file_lines(files)
 
 
 def raw_stream(spark: SparkSession, landing_dir: str, max_files: int = 16) -> DataFrame:

@@ -50,6 +50,7 @@ def test_bucketed_join_moves_no_rows(spark, sf001):
         plan = plan_of(df)
         assert "SortMergeJoin" in plan
         assert "Exchange" not in plan
+        assert "SortMergeJoin [user_id" in plan and "dt#" in plan.split("SortMergeJoin")[1].split("Inner")[0]
         assert df.count() == layers.clean_rows(spark, sf001).count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
@@ -65,6 +66,11 @@ def test_bucketed_layout_has_at_most_eight_files_per_day(spark, sf001):
     assert per_day and max(per_day.values()) <= 8
 
 
+def test_spending_rank_reads_one_partition(spark, sf0001):
+    plan = plan_of(analytics.spending_rank(spark, sf0001, day="2025-10-02"))
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2025-10-02" in plan and "shop_events" not in plan
+
+
 def test_top_n_uses_a_group_limit(spark, sf001):
     plan = plan_of(analytics.spending_rank_top_n(spark, sf001))
     assert "WindowGroupLimit" in plan
