@@ -8,27 +8,43 @@ from pyspark.sql import functions as F
 from shoplake.llm.scratch import Scratch
 
 
+def _follow(scratch: Scratch, name: str, steps: DataFrame) -> DataFrame:
+    """``node, up`` with every ``up`` replaced by the end of its chain; each turn
+    doubles the length that has been followed."""
+    turn = 0
+    while True:
+        onward = steps.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        turn += 1
+        moved = scratch.store(f"{name}-{turn}", steps.join(onward, "up"))
+        steps = moved.select("node", F.col("next").alias("up"))
+        if moved.where("next != up").isEmpty():
+            return steps
+
+
 def connected_components(scratch: Scratch, name: str, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``, stored).
 
-    The component is its smallest node.  Each round takes the smallest label
-    among a node's neighbours, then the label of that label, until no label
-    falls.  Labels are stored after each step and never leave the executors.
+    The component is its smallest node.  In each round every node steps to its
+    smallest neighbour and on to where that one leads.  Then both ends of each
+    link are replaced by the places reached, and links that have become loops or
+    repeats are dropped.  At least half of the nodes left fall away in a round,
+    and a star, however large, in the first.  Nothing leaves the executors.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = scratch.store(
-        f"{name}-0", both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    )
-    total, turn = None, 0
-    while True:
-        now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).head()[0]
-        if now == total:
-            return labels
-        total, turn = now, turn + 1
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        lower = scratch.store(
-            f"{name}-{turn}-near",
-            labels.join(near, F.col("node") == F.col("a")).select("node", F.least("component", "near").alias("component")),
+    levels = []
+    while not levels or not edges.isEmpty():
+        level = f"{name}-{len(levels)}"
+        both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        steps = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
+        steps = scratch.store(f"{level}-steps", steps.select("node", F.least("node", "up").alias("up")))
+        levels.append(_follow(scratch, f"{level}-follow", steps))
+        left = levels[-1].select(F.col("node").alias("a"), F.col("up").alias("left"))
+        right = levels[-1].select(F.col("node").alias("b"), F.col("up").alias("right"))
+        ends = edges.join(left, "a").join(right, "b").where("left != right")
+        edges = scratch.store(
+            f"{level}-links", ends.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
         )
-        up = lower.select(F.col("node").alias("component"), F.col("component").alias("up"))
-        labels = scratch.store(f"{name}-{turn}", lower.join(up, "component").select("node", F.col("up").alias("component")))
+    components = levels.pop()
+    while levels:
+        later = components.select(F.col("node").alias("up"), F.col("up").alias("last"))
+        components = levels.pop().join(later, "up", "left").select("node", F.coalesce("last", "up").alias("up"))
+    return components.select("node", F.col("up").alias("component"))

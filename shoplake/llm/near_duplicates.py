@@ -180,10 +180,11 @@ def near_duplicates(
         "hubs",
         banded.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
     )
-    candidates = scratch.store(
-        "candidates",
-        banded.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
-    )
+    # A document's hubs belong together, so each of them is linked to the smallest
+    # one only.  Many documents share the same few hubs, and their links coincide.
+    shared = banded.join(hubs, "band").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    ends = shared.select(F.explode(F.array_union("hubs", F.array("node"))).alias("a"), F.array_min("hubs").alias("b"))
+    candidates = scratch.store("candidates", ends.where("a != b").distinct())
     groups = connected_components(scratch, "groups", candidates)
 
     members = scratch.store("members", groups.join(sets.select("node", "row", "copies"), "node"))
