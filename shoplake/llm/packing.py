@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,10 +30,36 @@ SPECIAL = {"<|endoftext|>": 50256}
 DOCUMENT_END = 0
 
 
+# A long run of white space, which the splitting rule would search again and again.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500,}")
+
+
+class Encoder:
+    """Turns texts into token ids."""
+
+    def __init__(self, vocabulary: bytes):
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, vocabulary.splitlines())}
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> list[int]:
+        """The ids of the whole text.  Long white space is cut out as the rule
+        would do it: its last character belongs to what follows, unless that is
+        the end or a special token."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(SPECIAL), end):
+                end -= 1
+            ids += self.split.encode(text[at : run.start()], allowed_special="all")
+            ids += self.whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.split.encode(text[at:], allowed_special="all")
+
+
 @lru_cache(maxsize=1)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+def encoder(vocabulary: bytes) -> Encoder:
+    return Encoder(vocabulary)
 
 
 class OpenSequences:
@@ -107,13 +134,13 @@ def pack_documents(
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode
+        encode = encoder(vocabulary.value)
         bins = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = np.array([*encode(text.as_py() or "", allowed_special="all"), DOCUMENT_END], "<u4")
+                tokens = np.array([*encode(text.as_py() or ""), DOCUMENT_END], "<u4")
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                 if len(tokens) <= capacity:
                     cuts = [0, len(tokens)]

@@ -7,7 +7,7 @@ import numpy as np
 from corpus_tables import documents
 from tokenizers import Tokenizer
 
-from shoplake.llm.packing import OpenSequences, pack_documents
+from shoplake.llm.packing import Encoder, OpenSequences, pack_documents
 
 
 def test_pieces_hold_all_tokens_without_gaps(spark, sf001):
@@ -40,6 +40,21 @@ def test_the_special_token_in_a_text_has_its_own_id(spark):
     assert sum(r.ids.count(50256) for r in packed) == 3
 
 
+def test_texts_of_any_shape_have_the_ids_of_the_tokenizer_file():
+    # Made-up texts with long white space and other long runs.
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = Encoder(file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000, "\n" * 2_000_000 + "end", "a" * 300_000, "!" * 300_000, "7" * 300_000, "\x1c" * 2000 + "x"]
+    for space in (" ", "\n", "\t ", "\r\n", "\u3000", "\xa0 "):
+        for n in (499, 500, 501, 1000):
+            for after in ("", "word", "!", "5", "'s", "<|endoftext|>", "\x1c"):
+                texts.append(f"one{space * n}{after}{space * n} two")
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, (text[:20], len(text))
+
+
 def test_the_fullest_sequence_closes_first():
     bins = OpenSequences(10, 2)
     assert [bins.place(n) for n in (7, 6, 4, 8, 2)] == [(0, 0), (1, 0), (1, 6), (2, 0), (2, 8)]
