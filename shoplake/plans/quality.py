@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import money_sum, ratio_half_up
 from shoplake.operators import quality
-from shoplake.operators.layers import clean_layer, funnel_from_user_day, pv_uv, raw_layer, user_day_layer
+from shoplake.operators.layers import priced_purchase_rule, raw_layer
 from shoplake.plans.layers import open_warehouse
 from shoplake.plans.sql import ratio_sql, with_layers
 from shoplake.sources import tables
@@ -102,7 +103,7 @@ def _long(df: DataFrame, key: str | None, metrics: tuple[str, ...]) -> DataFrame
 
 
 def warehouse_metrics(
-    raw: DataFrame, clean: DataFrame, user_day: DataFrame, funnel: DataFrame | None = None
+    raw: DataFrame, clean: DataFrame, user_day: DataFrame, funnel: DataFrame
 ) -> DataFrame:
     """Every checkable metric as ``(metric, dt, actual)``; ``dt`` NULL means
     over all days.  All inputs are aggregated to at most one row per day
@@ -115,8 +116,7 @@ def warehouse_metrics(
         total = per_day.agg(F.sum(name).alias(name)).select(F.lit(None).cast("string").alias("dt"), name)
         return _long(per_day.unionByName(total), "dt", (name,))
 
-    funnel = funnel_from_user_day(user_day) if funnel is None else funnel
-    views = pv_uv(clean)
+    views = user_day.where("view_cnt > 0").groupBy("dt").agg(F.sum("view_cnt").alias("pv"), F.count("user_id").alias("uv"))
     w = Window.partitionBy("dt").orderBy(F.col("purchase_amt").desc(), F.col("user_id").asc())
     best_day = (
         user_day.withColumn("_r", F.row_number().over(w))
@@ -140,6 +140,56 @@ def warehouse_metrics(
     return out
 
 
+def metrics_from_log(staging: DataFrame) -> DataFrame:
+    """:func:`warehouse_metrics` of the layers that a staging log would fill, from
+    one scan of it.
+
+    Every layer's metrics follow from counts per user and day, and those over all
+    days from a rollup of the days.  A day that a layer has no rows for has no
+    metrics of that layer.
+    """
+
+    def seen(event_type: str) -> Column:
+        return priced_purchase_rule() & (F.col("event_type") == event_type)
+
+    users = raw_layer(staging).groupBy("user_id", "dt").agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(priced_purchase_rule()).alias("clean"),
+        F.count_if(seen("view")).alias("views"),
+        F.count_if(seen("cart")).alias("carts"),
+        F.count_if(seen("purchase")).alias("purchases"),
+        money_sum("price", seen("purchase")).alias("spend"),
+    )
+    kept = F.col("clean") > 0
+    days = users.groupBy("dt").agg(
+        F.sum("raw").alias("ods_rows"),
+        F.sum("clean").alias("dwd_rows"),
+        F.count_if(kept).alias("dws_rows"),
+        F.count_if(F.col("views") > 0).alias("view_users"),
+        F.count_if(F.col("carts") > 0).alias("cart_users"),
+        F.count_if(F.col("purchases") > 0).alias("purchase_users"),
+        F.sum("views").alias("pv"),
+        F.min(F.when(kept, F.struct((-F.col("spend")).alias("spend"), "user_id", "dt"))).alias("top"),
+    )
+    sums = [c for c in days.columns if c not in ("dt", "top")]
+    totals = days.rollup("dt").agg(F.grouping("dt").alias("all"), *[F.sum(c).alias(c) for c in sums], F.min("top").alias("top"))
+    whole = F.col("all") == 1
+    of_day = F.when(~whole & (F.col("dwd_rows") > 0), F.lit(1))
+    viewed = F.when(~whole & (F.col("pv") > 0), F.lit(1))
+    wide = totals.where(whole | F.col("dt").isNotNull()).select(
+        "dt",
+        *[F.nullif(F.col(c), F.lit(0)).alias(c) for c in COUNT_METRICS],
+        *[(F.col(c) * of_day).alias(c) for c in DAY_METRICS[:3]],
+        (ratio_half_up("cart_users", "view_users", 4) * of_day).alias("view_to_cart_rate"),
+        (ratio_half_up("purchase_users", "cart_users", 4) * of_day).alias("cart_to_purchase_rate"),
+        (F.col("pv") * viewed).alias("pv"),
+        (F.col("view_users") * viewed).alias("uv"),
+        F.col("top.user_id").alias("top_spender_user_id"),
+        (-F.col("top.spend")).alias("top_spender_amount"),
+    )
+    return _long(wide, "dt", (*COUNT_METRICS, *DAY_METRICS, *SPENDER_METRICS))
+
+
 def compare_expectations(expectations: DataFrame, metrics: DataFrame) -> DataFrame:
     """Attach the actual value to each expectation and decide pass or fail.
 
@@ -184,9 +234,8 @@ def warehouse_checks(
 
     Given a loaded warehouse, metrics are read from its stored layers (per-day
     counts of a day-partitioned table read little more than file footers).
-    Otherwise the layers are derived from the staging log in one plan, where
-    the shared user-day aggregation is computed once and reused, and nothing
-    but the results is written.
+    Otherwise they come from one scan of the staging log, and nothing but the
+    results is written.
     """
     if warehouse is not None and warehouse.exists(RAW_TABLE):
         wh = warehouse
@@ -195,9 +244,7 @@ def warehouse_checks(
         )
     else:
         wh = open_warehouse(spark, warehouse)
-        raw = raw_layer(tables.shop_events(spark, data_dir))
-        clean = clean_layer(raw)
-        metrics = warehouse_metrics(raw, clean, user_day_layer(clean))
+        metrics = metrics_from_log(tables.shop_events(spark, data_dir))
     results = compare_expectations(tables.quality_expectations(spark, data_dir), metrics)
     stored = _store(wh, "quality_check_results", results)
     failures = stored.where(~F.col("passed")).count()

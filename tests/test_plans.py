@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import analytics, layers, warehouse
+from shoplake.plans import analytics, layers, quality, warehouse
+from shoplake.sources import tables
 
 
 def plan_of(df) -> str:
@@ -71,6 +72,11 @@ def test_spending_rank_reads_one_partition(spark, sf0001):
     assert "PartitionFilters: [isnotnull(dt" in plan and "2025-10-02" in plan and "shop_events" not in plan
 
 
+def test_warehouse_metrics_scan_the_log_once(spark, sf0001):
+    metrics = quality.metrics_from_log(tables.shop_events(spark, sf0001))
+    assert plan_of(metrics).count("FileScan") == 1
+
+
 def test_top_n_uses_a_group_limit(spark, sf001):
     plan = plan_of(analytics.spending_rank_top_n(spark, sf001))
     assert "WindowGroupLimit" in plan

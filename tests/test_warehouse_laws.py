@@ -169,6 +169,21 @@ def test_checks_read_from_a_loaded_warehouse_equal_checks_from_the_log(spark, sf
     assert stored == _rows(quality.warehouse_checks(spark, sf0001))
 
 
+def test_every_metric_from_one_scan_equals_that_of_the_stored_layers(spark, sf0001):
+    from shoplake.plans import quality
+
+    wh = Warehouse(spark, new_run_folder(spark, "metrics"))
+    load_batch(wh, tables.shop_events(spark, sf0001))
+    layers = [wh.table(t) for t in (RAW_TABLE, "dwd_events_clean", USER_DAY_TABLE, FUNNEL_TABLE)]
+
+    def known(metrics):
+        rows = metrics.where("actual IS NOT NULL").collect()
+        return {(r.metric, r.dt): round(r.actual, 6) for r in rows}
+
+    stored = known(quality.warehouse_metrics(*layers))
+    assert stored == known(quality.metrics_from_log(tables.shop_events(spark, sf0001))) and len(stored) > 500
+
+
 def test_failing_checks_raise_when_asked(spark, sf0001):
     from shoplake.plans import quality
 
