@@ -112,35 +112,42 @@ class KeyedLayer:
     A batch writes only its changed rows, to a folder named by its id; a row's
     newest change counts.  Nothing that readers need is ever replaced, so a
     stop in the middle of a write loses nothing: the replayed batch writes its
-    own folder again.  Every ``merge_every`` batches the newest rows are
-    written together, which bounds what a reader has to go through.  Merges
-    take turns between two folders, and one counts once it is noted as complete.
+    own folder again.  Every ``merge_every`` batches, the newest rows of the days
+    that changed since the last merge are written together, which bounds what a
+    reader has to go through; other days stay as they are.  A merge counts once
+    its days are noted.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, merge_every: int = 32):
         self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
         self.merge_every = merge_every
+        self.batched = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
-    def _last_merge(self, before: int | None) -> int:
-        """The newest complete merge (of those before a batch), or -1."""
-        merges = read_layer(self.spark, f"{self.path}/merges", T.StructType().add("batch", "long"))
+    def _merges(self, before: int | None) -> dict[int, list[str | None]]:
+        """The days that are best read from each complete merge (of those before a
+        batch).  Their number is bounded by the calendar."""
+        notes = read_layer(self.spark, f"{self.path}/merges", T.StructType().add("batch", "long").add("dt", "string"))
         if before is not None:
-            merges = merges.where(F.col("batch") < before)
-        last = merges.agg(F.max("batch")).head()[0]
-        return -1 if last is None else last
+            notes = notes.where(F.col("batch") < before)
+        merges: dict[int, list[str | None]] = {}
+        for dt, batch in notes.groupBy("dt").agg(F.max("batch")).collect():
+            merges.setdefault(batch, []).append(dt)
+        return merges
 
-    def _merged_path(self, batch_id: int) -> str:
-        return f"{self.path}/merged-{batch_id // self.merge_every % 2}"
+    def _changes(self, after: int) -> DataFrame:
+        return read_layer(self.spark, f"{self.path}/changes", self.batched).where(F.col("batch") > after)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of every key.  ``before`` leaves out merges made by
         that batch or later ones, which a replay may be about to write again."""
-        merged = self._last_merge(before)
-        changes = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-        rows = read_layer(self.spark, f"{self.path}/changes", changes).where(F.col("batch") > merged)
-        if merged >= 0:
-            older = read_layer(self.spark, self._merged_path(merged), self.schema)
-            rows = rows.unionByName(older.withColumn("batch", F.lit(merged).cast("long")))
+        merges = self._merges(before)
+        rows = self._changes(max(merges, default=-1))
+        if merges:
+            newest = F.lit(False)
+            for batch, days in merges.items():
+                day = F.col("dt").isin([d for d in days if d is not None])
+                newest = newest | ((F.col("batch") == batch) & (day | F.col("dt").isNull() if None in days else day))
+            rows = rows.unionByName(read_layer(self.spark, f"{self.path}/merged", self.batched).where(newest))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
         return newest.select(*self.keys, "newest.*").select(self.schema.fieldNames())
@@ -151,16 +158,21 @@ class KeyedLayer:
         rows = batch.select(self.schema.fieldNames()).sortWithinPartitions("dt")
         rows.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
         if (batch_id + 1) % self.merge_every == 0:
-            whole = self.read(before=batch_id).repartitionByRange("dt", *self.keys).sortWithinPartitions("dt")
-            whole.write.mode("overwrite").parquet(self._merged_path(batch_id))
-            note = self.spark.range(batch_id, batch_id + 1, 1, 1).select(F.col("id").alias("batch"))
-            note.write.mode("append").parquet(f"{self.path}/merges")
+            changed = self._changes(max(self._merges(batch_id), default=-1)).select("dt").distinct()
+            days = self.read(before=batch_id).alias("rows").join(
+                changed.alias("changed"), F.col("rows.dt").eqNullSafe(F.col("changed.dt")), "left_semi"
+            )
+            days = days.repartitionByRange("dt", *self.keys).sortWithinPartitions("dt")
+            days.write.mode("overwrite").partitionBy("dt").parquet(f"{self.path}/merged/batch={batch_id}")
+            notes = changed.select(F.lit(batch_id).cast("long").alias("batch"), "dt")
+            notes.coalesce(1).write.mode("append").parquet(f"{self.path}/merges")
 
     def touched_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """All rows, after this batch, of the days that it has rows for."""
         first, last = batch.agg(F.min("dt"), F.max("dt")).head()
-        rows = self.read(before=batch_id).where(F.col("dt").between(first, last))
-        return rows.join(batch.select("dt").distinct(), "dt", "left_semi")
+        rows = self.read(before=batch_id).where(F.col("dt").isNull() | F.col("dt").between(first, last)).alias("rows")
+        days = batch.select("dt").distinct().alias("days")
+        return rows.join(days, F.col("rows.dt").eqNullSafe(F.col("days.dt")), "left_semi")
 
 
 def user_day_totals(spark: SparkSession, path: str) -> KeyedLayer:
