@@ -103,10 +103,10 @@ def overwrite_plan(prior_raw: DataFrame, batch_staging: DataFrame) -> DataFrame:
 def file_redeliveries(lines: DataFrame) -> DataFrame:
     """Files that repeat another file line for line.
 
-    Each file is reduced to a fingerprint (line count plus two independent
-    order-sensitive 64-bit hash sums over ``(line_no, line)``) by one
-    aggregation.  Files with equal fingerprints are copies; the fingerprint
-    groups are small, so finding the first name per group is cheap.
+    One aggregation reduces each file to a fingerprint (its line count and two
+    hash sums over numbered lines).  Only files that share theirs, a small part,
+    are then compared with the first of them line by line; a file that differs
+    there is no copy.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.xxhash64(F.col("line"), F.col("line_no"))
@@ -118,4 +118,17 @@ def file_redeliveries(lines: DataFrame) -> DataFrame:
     groups = prints.groupBy("lines", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("_members"), F.min("file_name").alias("first_copy")
     ).where(F.col("_members") > 1)
-    return prints.join(groups, ["lines", "_h1", "_h2"]).select("file_name", "lines", "first_copy")
+    alike = prints.join(groups, ["lines", "_h1", "_h2"]).select("file_name", "lines", "first_copy")
+    return same_as_first(lines, alike)
+
+
+def same_as_first(lines: DataFrame, alike: DataFrame) -> DataFrame:
+    """Those of ``alike`` (``file_name, lines, first_copy``) whose lines equal the
+    first copy's, and first copies that at least one other file equals."""
+    found = lines.join(alike, "file_name").select("first_copy", "file_name", "line_no", "line")
+    first = found.where("file_name = first_copy").select("first_copy", "line_no", F.col("line").alias("first_line"))
+    matched = found.join(first, ["first_copy", "line_no"]).where(F.col("line").eqNullSafe(F.col("first_line")))
+    counts = matched.groupBy("first_copy", "file_name").agg(F.count(F.lit(1)).alias("matched"))
+    same = alike.join(counts, ["first_copy", "file_name"]).where("matched = lines")
+    copied = same.where("file_name != first_copy").select("first_copy").distinct()
+    return same.join(copied, "first_copy", "left_semi").select("file_name", "lines", "first_copy")

@@ -75,6 +75,9 @@ def migration_parity_report(spark: SparkSession, data_dir: str, warehouse: Wareh
     wh = open_warehouse(spark, warehouse)
     lines = tables.landing_lines(spark, data_dir)
     copies = count_copies(raw_layer(lenient_records(lines)), raw_layer(staging_records(lines)))
+    folder = new_run_folder(spark, "parity")  # both loads are parsed once, for the rows and for the days
+    copies.write.parquet(folder)
+    copies = spark.read.schema(copies.schema).parquet(folder)
     differences = f"`{wh.database}`.`raw_layer_differences`"
     unpaired(copies).write.format("parquet").mode("overwrite").saveAsTable(differences)
     return parity_by_day(copies)

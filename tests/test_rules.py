@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import layers, ordering, sessions, users
+from shoplake.operators.quality import same_as_first
 from shoplake.operators.ranking import rank_by_count
 from shoplake.schemas import STAGING
 from shoplake.sources.landing import reject_lines, staging_records, text_records
@@ -434,3 +435,15 @@ def test_sequence_splits_a_crowded_second(spark, many_ranges):
     from collections import Counter
 
     assert Counter(tuple(r[:4]) for r in out) == Counter(rows)
+
+
+def test_files_with_equal_fingerprints_are_compared_line_by_line(spark):
+    # Made-up files: b repeats a; c has other text, and d stands for a group whose first file nothing equals.
+    lines = {"a": ["h", "x", "x"], "b": ["h", "x", "x"], "c": ["h", "x", "y"], "d": ["h", "1"], "e": ["h", "2"]}
+    rows = [(f, i + 1, line) for f, body in lines.items() for i, line in enumerate(body)]
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    alike = spark.createDataFrame(
+        [("a", 3, "a"), ("b", 3, "a"), ("c", 3, "a"), ("d", 2, "d"), ("e", 2, "d")],
+        "file_name string, lines long, first_copy string",
+    )
+    assert {tuple(r) for r in same_as_first(table, alike).collect()} == {("a", 3, "a"), ("b", 3, "a")}
