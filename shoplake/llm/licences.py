@@ -1,20 +1,22 @@
 """Licences named or quoted in texts, by sentence rules.
 
-A text is normalised and searched for known licence sentences and for phrases
-that put something under a named licence.  The sequence of identifiers found is
-matched against ordered rules, the most demanding first.  Everything runs as
-DataFrame expressions in one pass, without a shuffle.
+A text is split into sentences.  Each is normalised and mapped to the identifier
+of the licence sentence that it holds, or of the licences that it names in a
+phrase such as "licensed under".  The sequence of identifiers is matched against
+ordered rules, the most demanding first.  Everything runs as DataFrame
+expressions in one pass, without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Only texts with one of these words can hold a licence sentence.
-HINT = r"(?i)\bunder\b|licen[sc]e|permission|redistribut|warrant|copyright|unencumbered"
+#: Between two sentences: after a closing mark, unless a number follows as in "v. 2.0", or at an empty line.
+BETWEEN = r"(?<=[.;!?])\s+(?![0-9\s])|\n[ \t\r]*+\n\s*+"
 
 _VERSION = r"[ -]?(?:version |v\.? ?)?"
 _LATER = r"(?:\+|[ -]or[ -](?:at your option )?(?:any )?later(?: versions?)?)"
@@ -62,6 +64,8 @@ NAMES = {
     **_gnu_names("LGPL", "(?:lesser|library) general public", ["2.0", "2.1", "3.0"]),
     **_gnu_names("GPL", "general public", ["2.0", "3.0"]),
     "MPL-2.0": rf"(?:mpl|mozilla public license){_VERSION}2(?:\.0)?",
+    **{f"EPL-{v}": rf"(?:epl|eclipse public license){_VERSION}{re.escape(v)}" for v in ("2.0", "1.0")},
+    "EPL": "epl|eclipse public license",
     "CC0-1.0": rf"(?:cc0|creative commons (?:cc0|zero))(?:{_VERSION}1\.0)?(?: universal)?",
     "Unlicense": "unlicense",
     **_creative_commons_names(),
@@ -76,7 +80,12 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-terms",
     "redistributions of source code must retain the above copyright notice": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display": "bsd-advertising",
     "neither the name of": "bsd-names",
+    "neither the names of": "bsd-names",
+    "the name of the author may not be used to endorse or promote products": "bsd-names",
+    "the names of the authors may not be used to endorse or promote products": "bsd-names",
+    "the names of its contributors may not be used to endorse or promote products": "bsd-names",
     "you may not use this file except in compliance with the license": "apache-file",
     "you may obtain a copy of the license at": "apache-copy",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public"
@@ -87,8 +96,13 @@ SENTENCES = {
     "this is free and unencumbered software released into the public domain": "unlicense-terms",
 }
 
+# Each known sentence has its longest word, and each phrase one of the others.  A text or sentence without any of
+# them has no identifier, so it need not be normalised.
+HINTS = sorted({max(sentence.split(), key=len) for sentence in SENTENCES if "license" not in sentence} | {"under", "licen"})
+
 # Sequences of sentences and the licence that each stands for; earlier rules go first.
 RULES = [
+    ("bsd-terms bsd-source bsd-binary bsd-advertising bsd-names", "BSD-4-Clause"),
     ("bsd-terms bsd-source bsd-binary bsd-names", "BSD-3-Clause"),
     ("bsd-terms bsd-source bsd-binary", "BSD-2-Clause"),
     ("mit-grant mit-notice", "MIT"),
@@ -125,8 +139,8 @@ def normalised(text: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order.
 
-    They may stand anywhere and run over several lines.  One that names several
-    licences gives an identifier for each.
+    A sentence may run over several lines.  One that names several licences
+    gives an identifier for each.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
@@ -137,7 +151,13 @@ def sentence_ids(text: Column) -> Column:
         names = F.array_distinct(F.transform(F.regexp_extract_all(found, F.lit(_NAME), F.lit(0)), named))
         return F.when(F.map_contains_key(known, found), F.array(F.try_element_at(known, found))).otherwise(names)
 
-    return F.flatten(F.transform(F.regexp_extract_all(normalised(text), F.lit(_FOUND), F.lit(0)), of))
+    def identified(sentence: Column) -> Column:
+        return F.flatten(F.transform(F.regexp_extract_all(normalised(sentence), F.lit(_FOUND), F.lit(0)), of))
+
+    def hinted(part: Column) -> Column:
+        return reduce(Column.__or__, [F.lower(part).contains(word) for word in HINTS])
+
+    return F.when(hinted(text), F.flatten(F.transform(F.filter(F.split(text, BETWEEN), hinted), identified)))
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -149,9 +169,7 @@ def licences(docs: DataFrame) -> DataFrame:
     those with the same or no id.
     """
     none = F.array().cast("array<string>")
-    found = docs.select(
-        "doc_id", F.when(F.col("text").rlike(HINT), sentence_ids(F.col("text"))).otherwise(none).alias("sentences")
-    )
+    found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text")), none).alias("sentences"))
     # Each rule takes its sentences out of the sequence, so that a part of a longer text is not counted again.
     left = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     steps = F.array(*[F.struct(F.lit(f" {'  '.join(seq.split())} ").alias("seq"), F.lit(name).alias("name")) for seq, name in RULES])
