@@ -4,8 +4,8 @@ Documents arrive through a stream whose state holds one small record per
 distinct text, for ever: the digest of the normalised text, the identifier of
 the document that stays, and where that document's content lies.  The state
 lives in RocksDB on the executors' disks and in the shared checkpoint folder,
-so its size is not bound by memory and later arrivals are held against all
-earlier ones.  A digest that occurs twice is only a hit; the full bytes of the
+so its size is not bound by memory.  With a history folder it outlives the run,
+and later deliveries are held against all earlier ones.  A digest that occurs twice is only a hit; the full bytes of the
 copies are then compared with the content the record points to.
 
 Everything runs as DataFrame operations.
@@ -69,6 +69,8 @@ def exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     digest: Callable[[Column], Column] = sha256,
+    history: str | None = None,
+    delivery: str = "only",
 ) -> DataFrame:
     """Every row of ``docs`` with the group of equal texts that it belongs to.
 
@@ -77,28 +79,34 @@ def exact_duplicates(
     smallest id stays; rows without an id come last, and of rows with the same
     id one stays.  Null and empty texts are equal.  An empty table gives an
     empty result.
+
+    ``history`` is a folder in shared storage that keeps the state and the
+    content of all deliveries.  The rows of ``docs``, the new ``delivery``, are
+    then judged together with all earlier ones: an earlier document may be the
+    one that stays, and counts in ``group_size``.  A delivery that was stopped
+    can be given again under its name; one that was finished is not counted twice.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "exact-dedup")
+    lasting = Scratch(spark, "exact-dedup", history) if history else scratch
     text = normalised(F.col("doc")[text_column])
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    content = scratch.store(
-        "content",
-        rows.select(
-            "doc",
-            F.col("doc")[id_column].alias("id"),
-            digest(text).alias("digest"),
-            # Counts up within each written file, so it tells where the content lies.
-            F.monotonically_increasing_id().alias("row"),
-        ),
+    content = rows.select(
+        "doc",
+        F.col("doc")[id_column].alias("id"),
+        digest(text).alias("digest"),
+        # Counts up within each written file, so it tells where the content lies.
+        F.struct(F.lit(delivery).alias("delivery"), F.monotonically_increasing_id().alias("place")).alias("row"),
     )
+    here = f"content/delivery={delivery}"
+    content = lasting.read(here, content.schema) if lasting.complete(here) else lasting.store(here, content, "overwrite")
     kinds = {f.name: f for f in content.schema}
     track_groups(
         spark,
-        scratch.path("content"),
+        lasting.path("content"),
         T.StructType([kinds["id"], kinds["digest"], kinds["row"]]),
-        scratch.path("state"),
-        scratch.path("groups"),
+        lasting.path("state"),
+        lasting.path(f"groups/delivery={delivery}"),
     )
     record = T.StructType(
         [
@@ -111,22 +119,27 @@ def exact_duplicates(
             T.StructField("batch", T.LongType()),
         ]
     )
-    scratch.make("groups")
+    # The state gives the record of every digest of the delivery, with all earlier documents in it.
+    lasting.make(f"groups/delivery={delivery}")
     groups = scratch.store(
         "latest",
-        scratch.read("groups", record)
+        lasting.read(f"groups/delivery={delivery}", record)
         .groupBy("digest")
         .agg(F.max_by(F.struct("first", "size"), "batch").alias("last"))
         .select("digest", "last.first", "last.size"),
     )
 
     hits = groups.where("size > 1").select("digest", F.col("first.row").alias("keep_row"))
-    copies = scratch.store("hits", content.select("digest", "id", "row", text.alias("text")).join(hits, "digest"))
+    everything = content
+    if history:
+        read = T.StructType([T.StructField(text_column, docs.schema[text_column].dataType)])
+        everything = lasting.read("content", T.StructType([T.StructField("doc", read), *[kinds[c] for c in ("id", "digest", "row")]]))
+    copies = scratch.store("hits", everything.select("digest", "id", "row", text.alias("text")).join(hits, "digest"))
     keepers = copies.where("row = keep_row").select("digest", F.col("text").alias("kept_text"))
     differing = copies.join(keepers, "digest").where("text != kept_text").select("digest").distinct()
     result = content.join(groups, "digest")
     if differing.isEmpty():
-        scratch.drop("hits", "state", "groups")
+        scratch.drop("hits", *([] if history else ["state", "groups"]))
         return _described(result)
     # Different texts under one digest: group those by their full text.
     mixed = copies.join(differing, "digest", "left_semi")

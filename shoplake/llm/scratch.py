@@ -13,20 +13,25 @@ from shoplake.warehouse.catalog import new_run_folder
 
 
 class Scratch:
-    """A fresh folder of Parquet tables under the shared folder."""
+    """A folder of Parquet tables: a fresh one under the shared folder, or ``root``."""
 
-    def __init__(self, spark: SparkSession, prefix: str):
+    def __init__(self, spark: SparkSession, prefix: str, root: str | None = None):
         self.spark = spark
-        self.root = new_run_folder(spark, prefix)
+        self.root = root or new_run_folder(spark, prefix)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
+    def store(self, name: str, df: DataFrame, mode: str = "error") -> DataFrame:
         """Write ``df`` and return the stored table."""
-        df.write.parquet(self.path(name))
+        df.write.mode(mode).parquet(self.path(name))
         return self.read(name, df.schema)
 
+    def complete(self, name: str) -> bool:
+        """Whether a table was written to its end."""
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
