@@ -35,8 +35,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-duplicates stays."""
-    copies = near_duplicates(docs).where("not kept").select("row_hash")
-    return docs.join(copies, F.xxhash64(docs["doc_id"], docs["text"]) == copies["row_hash"], "left_anti")
+    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), "row_hash")
+    same = F.xxhash64("doc_id", "text") == F.col("row_hash")
+    return docs.join(copies, same & F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
