@@ -31,6 +31,7 @@ from shoplake.warehouse.catalog import (
     Warehouse,
     new_run_folder,
 )
+from shoplake.warehouse.compaction import compact_days, files_by_day
 from shoplake.warehouse.load import (
     LoadInterrupted,
     append_raw,
@@ -187,6 +188,18 @@ def load_rollback(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return totals.select("dt", *SIDES[:3], (F.col("differing") == 0).alias("restored"))
 
 
+def compacted_raw_layer(wh: Warehouse, target_mb: float = 128) -> DataFrame:
+    """Merge the small files of a warehouse's raw layer; per day, its rows, and
+    its data files before and after."""
+    report = f"{wh.root}/compactions/{uuid.uuid4().hex[:12]}"
+    files_by_day(wh.table(RAW_TABLE)).write.parquet(report)
+    compact_days(wh, RAW_TABLE, target_mb)
+    before = wh.spark.read.schema("dt string, files long").parquet(report).select(F.col("dt").alias("day"), "files")
+    after = files_by_day(wh.table(RAW_TABLE)).withColumnRenamed("files", "files_after")
+    joined = after.join(before, F.col("dt").eqNullSafe(F.col("day")))
+    return joined.select("dt", "rows", F.col("files").alias("files_before"), "files_after")
+
+
 def external_raw_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw layer as day folders, declare a table over them, discover
     the partitions, and count rows per day."""

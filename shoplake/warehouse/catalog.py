@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -196,10 +196,18 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} {_partition_sql(p)} SET LOCATION {place}")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
-    def replace(self, table: str, df: DataFrame, days: Sequence[str | None] = ()) -> list[str | None]:
+    def replace(
+        self,
+        table: str,
+        df: DataFrame,
+        days: Sequence[str | None] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> list[str | None]:
         """Overwrite: the whole table if unpartitioned, else only the days present
         in ``df``; returns these.  Those of ``days`` that ``df`` has no rows for
-        are emptied.  ``df`` is evaluated once, and may read the table itself."""
+        are emptied.  ``df`` is evaluated once, and may read the table itself.
+        ``check`` is called with the new days before readers see them, and stops
+        the replacement by raising an error."""
         folder = f"{self._versions(table)}/{time.time_ns():020d}-{self.load_name}-{uuid.uuid4().hex[:8]}"
         writer = self._ordered(df, table).write.format(self.fmt)
         if self.compression:
@@ -214,6 +222,8 @@ class Warehouse:
         # A table over the new folder tells which days were written.
         written = f"{table}_{uuid.uuid4().hex[:8]}"
         writer.partitionBy("dt").option("path", folder).saveAsTable(f"{self.database}.{written}")
+        if check:
+            check(self.table(written))
         partitions = self._partitions(written)
         self.spark.sql(f"DROP TABLE {self.name(written)}")  # its files stay
         filled = [_day_of(p) for p in partitions]
