@@ -51,6 +51,17 @@ def best_distance(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def _within_word(text: str, start: int, end: int) -> bool:
+    """Whether a cut at either end goes through a word or number.  Only scripts
+    with capital letters count, since some others have no spaces."""
+
+    def joined(at: int) -> bool:
+        around = text[at - 1 : at + 1] if 0 < at < len(text) else " "
+        return all(c.isdigit() or c.upper() != c for c in around)
+
+    return joined(start) or joined(end)
+
+
 class Passages:
     """Finds passages in texts with at most ``edits`` per character."""
 
@@ -89,6 +100,8 @@ class Passages:
                 if found.get(item) == 0 or seen.get(item) == start:
                     continue
                 seen[item] = start
+                if not allowed and _within_word(text, start, start + len(passage)):
+                    continue
                 near = text[max(0, start - allowed) : start + len(passage) + allowed]
                 distance = 0 if passage in near else best_distance(masks, len(passage), near)
                 if distance <= min(allowed, found.get(item, allowed)):
@@ -110,9 +123,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05) ->
 
     Returns ``doc_id``, ``item_id`` and ``distance`` (the edits between the
     passage and its closest occurrence, at most ``edits`` per character of the
-    passage).  Case and white space do not count.  Null or empty texts and
-    passages match nothing; rows with the same or no id are searched each on
-    their own.  A benchmark too large to send at once is searched in portions.
+    passage).  Case and white space do not count.  A passage too short for an
+    edit has to stand as words of its own: "art" is not found in "party".  Null
+    or empty texts and passages match nothing; rows with the same or no id are
+    searched each on their own.  A benchmark too large to send at once is
+    searched in portions.
     """
     schema = T.StructType(
         [

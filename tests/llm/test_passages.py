@@ -42,6 +42,15 @@ def test_edited_passages_are_found(spark):
     assert contaminated(docs.where("doc_id > 99"), benchmark).count() == 0
 
 
+def test_short_passages_do_not_match_inside_words(spark):
+    # Made-up texts and passages; Chinese has no spaces between words.
+    texts = ["The party of 1234 starts", "art", "State of the\nART.", "Ärt art's", "no 12 or 34", "我喜欢红茶和绿茶"]
+    benchmark = spark.createDataFrame([(1, "Art"), (2, "12"), (3, "红茶"), (4, "the art")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, [*enumerate(texts)]), benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (2, 4), (3, 1), (4, 2), (5, 3)}
+    assert [r.doc_id for r in without_contaminated(documents(spark, [*enumerate(texts)]), benchmark).collect()] == [0]
+
+
 def test_whole_passages_of_the_tables(spark, sf001):
     plain = lambda t: " ".join(t.lower().split())
     docs = [(r.doc_id, plain(r.text)) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
