@@ -7,10 +7,9 @@ over the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators import approx, joins, sales, sessions, users
-from shoplake.operators.layers import clean_layer, raw_layer, user_day_layer
+from shoplake.operators.layers import raw_layer, user_day_layer
 from shoplake.plans.layers import clean_rows, open_warehouse, user_day_rows
 from shoplake.plans.sql import money_sql, ratio_sql, with_layers
 from shoplake.sources import tables
