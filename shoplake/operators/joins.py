@@ -8,10 +8,14 @@ if the user-day side, with exactly one row per key, is read from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import money_sum
+from shoplake.settings import session_with
 
 KEYS = ["user_id", "dt"]
 
@@ -43,20 +47,28 @@ def events_with_user_day(clean: DataFrame, user_day: DataFrame) -> DataFrame:
 def session_for_buckets(spark: SparkSession) -> SparkSession:
     """A session over the same catalog in which a join may use buckets that are
     made from some of its keys only; the caller's session stays as it is."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    return session
+    return session_with(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
 
 
-def events_with_user_day_on_buckets(clean: DataFrame, user_day: DataFrame) -> DataFrame:
-    """:func:`events_with_user_day` for two tables bucketed on ``user_id``.
+def events_with_user_day_on_buckets(
+    clean: DataFrame, user_day: DataFrame, spans: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """:func:`events_with_user_day` for two tables partitioned by ``dt`` and bucketed
+    on ``user_id``.
 
     Both bucketed scans feed a join on user and day with no exchange, if the
-    tables come from a :func:`session_for_buckets`.
+    tables come from a :func:`session_for_buckets`.  A task joins one bucket of all
+    days, or of one of the ``spans`` (first and last day) that the days are cut into.
     """
+    if spans:
+        return reduce(
+            DataFrame.unionByName,
+            [_joined_on_buckets(*(t.where(F.col("dt").between(*span)) for t in (clean, user_day))) for span in spans],
+        )
+    return _joined_on_buckets(clean, user_day)
+
+
+def _joined_on_buckets(clean: DataFrame, user_day: DataFrame) -> DataFrame:
     day = user_day.select(
         F.col("user_id").alias("_d_user"),
         F.col("dt").alias("_d_dt"),
@@ -67,7 +79,7 @@ def events_with_user_day_on_buckets(clean: DataFrame, user_day: DataFrame) -> Da
     )
     events = clean.select(*KEYS, "event_ts", "event_type", "product_id", "price", "user_session")
     cond = (events["user_id"] == day["_d_user"]) & (events["dt"] == day["_d_dt"])
-    return events.join(day, cond, "inner").select(
+    return events.join(day.hint("merge"), cond, "inner").select(
         "user_id",
         "dt",
         "event_ts",

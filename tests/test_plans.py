@@ -57,6 +57,14 @@ def test_bucketed_join_moves_no_rows(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_bucketed_join_takes_few_days_at_a_time(spark, sf0001):
+    df = warehouse.bucketed_user_join(spark, sf0001, task_rows=1)
+    plan = plan_of(df)
+    days = layers.clean_rows(spark, sf0001).where("dt IS NOT NULL").select("dt").distinct().count()
+    assert plan.count("SortMergeJoin") == days > 1 and "Exchange" not in plan
+    assert df.rdd.getNumPartitions() == 8 * days
+
+
 def test_bucketed_layout_has_at_most_eight_files_per_day(spark, sf001):
     import collections
     import os
